@@ -99,7 +99,7 @@ def with_model_features(history: DataFrame) -> DataFrame:
         "*",
         F.coalesce("prev_avg", "batting_avg").alias("prev_avg_f"),
         F.coalesce("career_avg", "batting_avg").alias("career_avg_f"),
-        F.log1p("ab").alias("log_ab"),
+        F.log1p(F.greatest(F.coalesce(F.col("ab"), F.lit(0)), F.lit(0))).alias("log_ab"),
         F.coalesce(F.col("age").cast("double"), F.lit(28.0)).alias("age_f"),
         ((F.coalesce(F.col("age").cast("double"), F.lit(28.0)) - 28.0) ** 2).alias("age_sq"),
     )

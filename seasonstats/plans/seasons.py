@@ -405,3 +405,10 @@ SELECT f.playerid, f.yearid, f.lgid, f.batting_avg, f.obp, f.slg, f.obp + f.slg
        100 * (f.obp / nullif(lg.lg_obp, 0) + f.slg / nullif(lg.lg_slg, 0) - 1) AS ops_plus
 FROM f LEFT JOIN lg ON f.yearid = lg.yearid AND f.lgid = lg.lgid
 """
+
+PLAYER_SEASONS_SQL = f"""
+WITH f AS ({YEARLY_ANALYTICS_SQL}),
+top AS (SELECT playerid FROM f GROUP BY playerid ORDER BY count(*) DESC, playerid DESC LIMIT 1)
+SELECT playerid, yearid, stint, teamid, hits, ab, batting_avg, slg, obp
+FROM f WHERE playerid IN (SELECT playerid FROM top)
+"""

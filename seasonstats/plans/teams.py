@@ -19,7 +19,8 @@ from seasonstats.plans.seasons import CLEAN_STINTS_SQL, clean_stints
 from seasonstats.schemas import SACRIFICE_FLY_ERA
 from seasonstats.sources.tables import read_source
 
-_MODERN = F.col("yearid") >= SACRIFICE_FLY_ERA
+def _modern():
+    return F.col("yearid") >= SACRIFICE_FLY_ERA
 
 
 def _batting_sums(*extra):
@@ -29,7 +30,7 @@ def _batting_sums(*extra):
         M.sum_or_null("doubles").alias("doubles"), M.sum_or_null("triples").alias("triples"),
         M.sum_or_null("hr").alias("hr"), M.sum_or_null("bb").alias("bb"),
         M.sum_or_null("hbp").alias("hbp"),
-        M.sum_or_null(F.when(_MODERN, F.col("sf"))).alias("sf"),
+        M.sum_or_null(F.when(_modern(), F.col("sf"))).alias("sf"),
     ]
 
 
