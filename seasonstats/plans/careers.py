@@ -34,13 +34,15 @@ def career_batting(stints: DataFrame) -> DataFrame:
     Sacrifice flies count only from the era they were recorded
     (``sf_modern``); a NULL ``sf_modern`` adds nothing to the on-base
     denominator. Totals are NULL only when all inputs are NULL, and every
-    rate is NULL on a NULL total or a zero denominator.
+    rate is NULL on a NULL total or a zero denominator. A player's distinct
+    seasons are bounded by the calendar, so a set aggregate counts them in
+    the same shuffle as the sums.
     """
     sums = ["games", "ab", "hits", "doubles", "triples", "hr", "bb", "hbp"]
     agg = stints.groupBy("playerid").agg(
         F.min("yearid").alias("first_year"),
         F.max("yearid").alias("last_year"),
-        F.count_distinct("yearid").alias("seasons"),
+        F.size(F.collect_set("yearid")).cast("bigint").alias("seasons"),
         *[M.sum_or_null(c).alias(c) for c in sums],
         M.sum_or_null(F.when(F.col("yearid") >= SACRIFICE_FLY_ERA, F.col("sf"))).alias("sf_modern"),
     )

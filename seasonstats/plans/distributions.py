@@ -118,16 +118,25 @@ def _fit_beta_binomial(hist: pd.DataFrame):
         return float(A @ np.log(a + i) + B @ np.log(b + i) - C @ np.log(a + b + i))
 
     def best_mean(s):
+        # Safeguarded Newton steps on the concave profile in the mean,
+        # falling back to bisection whenever a step leaves the bracket.
         lo, hi = 1e-12, 1 - 1e-12
-        for _ in range(80):
-            mid = 0.5 * (lo + hi)
-            a, b = mid * s, (1 - mid) * s
-            grad = float(A @ (1 / (a + i)) - B @ (1 / (b + i)))
+        m = 0.5
+        for _ in range(100):
+            a, b = m * s, (1 - m) * s
+            ia, ib = 1 / (a + i), 1 / (b + i)
+            grad = float(A @ ia - B @ ib)
             if grad > 0:
-                lo = mid
+                lo = m
             else:
-                hi = mid
-        m = 0.5 * (lo + hi)
+                hi = m
+            curv = -float(A @ (ia * ia) + B @ (ib * ib)) * s
+            step = m - grad / curv if curv < 0 else 0.5 * (lo + hi)
+            nxt = step if lo < step < hi else 0.5 * (lo + hi)
+            if abs(nxt - m) < 1e-14:
+                m = nxt
+                break
+            m = nxt
         return m, ll(m * s, (1 - m) * s)
 
     lo_t, hi_t = math.log(1e-3), math.log(1e9)
@@ -143,7 +152,7 @@ def _fit_beta_binomial(hist: pd.DataFrame):
             lo_t, x1, f1 = x1, x2, f2
             x2 = lo_t + g * (hi_t - lo_t)
             f2 = best_mean(math.exp(x2))[1]
-        if hi_t - lo_t < 1e-7:
+        if hi_t - lo_t < 1e-6:
             break
     t = 0.5 * (lo_t + hi_t)
     if t > math.log(1e9) - 0.5:

@@ -142,12 +142,14 @@ def season_totals(stints: DataFrame) -> DataFrame:
     """Sum all clean stints of each player-season and compute rates from the totals.
 
     Each total sums the non-NULL values and is NULL only when all are NULL;
-    rates follow the analytics formulas and era rule on the totals.
+    rates follow the analytics formulas and era rule on the totals. The
+    distinct teams of a player-season are at most its stints, so a set
+    aggregate counts them in the same single shuffle as the sums.
     """
     sums = ["games", "ab", "hits", "doubles", "triples", "hr", "bb", "hbp", "sf"]
     agg = stints.groupBy("playerid", "yearid").agg(
         F.count(F.lit(1)).alias("stints"),
-        F.count_distinct("teamid").alias("teams"),
+        F.size(F.collect_set("teamid")).cast("bigint").alias("teams"),
         *[M.sum_or_null(c).alias(c) for c in sums],
     )
     return agg.select(
