@@ -189,9 +189,14 @@ def run_revision_lateness_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_season_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    batting = read_source(spark, data_dir, "batting")
-    before = latest_by_key(batting)
-    after = latest_by_key(apply_corrections(clean_stints(batting), _revisions(spark, data_dir)))
+    """Seasons inserted or changed by the corrections.
+
+    Collapsing the clean stints gives the same season rows as collapsing
+    every delivered row, so both sides share one clean-stint aggregate.
+    """
+    clean = _stints(spark, data_dir)
+    before = latest_by_key(clean)
+    after = latest_by_key(apply_corrections(clean, _revisions(spark, data_dir)))
     return season_changes(before, after)
 
 

@@ -7,6 +7,8 @@ delivery layout, and the create/reset lifecycle of the catalog tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +123,8 @@ def run_season_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_lifecycle(spark, keyed_seasons(spark, data_dir), "seasonstats_lifecycle")
+    namespace = f"seasonstats_{uuid.uuid4().hex[:12]}"
+    return table_lifecycle(spark, keyed_seasons(spark, data_dir), namespace)
 
 
 # ---------------------------------------------------------------------------

@@ -8,10 +8,13 @@ folder that the same plan reads from would destroy the input mid-job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seasonstats.schemas import PEOPLE_SCHEMA, SEASON_SCHEMA, SOURCE_SCHEMAS
+from seasonstats.session import checkpoint_root
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -59,31 +62,48 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+KEYED_TABLES = {"player_batting_by_year": SEASON_SCHEMA, "player_info": PEOPLE_SCHEMA}
+
+
+def _namespace_root(spark: SparkSession, namespace: str, location: str | None) -> str:
+    return (location or f"{checkpoint_root(spark)}/seasonstats/warehouse/{namespace}.db").rstrip("/")
+
+
+def _empty_table(spark: SparkSession, root: str, table: str, schema: T.StructType) -> str:
+    path = f"{root}/{table}/{uuid.uuid4().hex}"
+    spark.createDataFrame([], schema).write.parquet(path)
+    return path
+
+
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace and the two keyed tables if they are absent.
 
     Existing tables and their rows are kept. ``player_batting_by_year`` is the
     keyed season table (key playerid, yearid) and ``player_info`` the keyed
     biography table (key playerid). Parquet tables cannot declare a primary
-    key, so the keyed operators enforce it.
+    key, so the keyed operators enforce it. The tables are external: each
+    points at a folder of its own, and later writes repoint it.
     """
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{loc}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{namespace}`.player_batting_by_year "
-        f"({_ddl(SEASON_SCHEMA)}) USING parquet"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{namespace}`.player_info "
-        f"({_ddl(PEOPLE_SCHEMA)}) USING parquet"
-    )
+    root = _namespace_root(spark, namespace, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
+    for table, schema in KEYED_TABLES.items():
+        name = f"`{namespace}`.{table}"
+        if not spark.catalog.tableExists(f"{namespace}.{table}"):
+            path = _empty_table(spark, root, table, schema)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
 
 
 def reset_tables(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Drop both keyed tables and create them again, empty."""
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.player_batting_by_year")
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.player_info")
+    """Leave both keyed tables empty, with their declared schemas.
+
+    Each table is repointed at a fresh empty folder; earlier folders are
+    left untouched for readers that still use them.
+    """
     create_tables(spark, namespace, location)
+    root = _namespace_root(spark, namespace, location)
+    for table, schema in KEYED_TABLES.items():
+        register_location(spark, f"`{namespace}`.{table}", _empty_table(spark, root, table, schema),
+                          schema)
 
 
 def register_location(spark: SparkSession, table: str, path: str,
@@ -93,7 +113,7 @@ def register_location(spark: SparkSession, table: str, path: str,
     Used after a write succeeded: readers of the name switch to the new data
     in one catalog update, and a failed write leaves the old data in place.
     """
-    if spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table.replace("`", "")):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
