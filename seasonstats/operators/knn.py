@@ -7,8 +7,9 @@ on the cell. Any point outside that block differs by more than ``w`` in some
 coordinate, so it is farther than ``w`` in the full Euclidean distance too.
 A query whose k-th candidate lies within ``w`` therefore has its exact k
 nearest neighbours, ties included. Unsettled queries go to the next round
-with the cell width doubled, and once a cell is as wide as the data, the
-block holds every point, so the result is always exact.
+with a wider cell: at least doubled, and wide enough to cover most of the
+k-th distances those queries have already found. Once a cell is as wide as
+the data, the block holds every point, so the result is always exact.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
               grid_features: list[str] | None = None, width: float | None = None,
-              target_per_cell: float = 8.0) -> DataFrame:
+              target_per_cell: float = 24.0) -> DataFrame:
     """The k nearest other points of every point: ``id, neighbor_rank, neighbor, distance``.
 
     Distance is Euclidean over ``features``; ties in distance go to the
@@ -70,15 +71,20 @@ def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
             "neighbor_rank", F.row_number().over(order)).where(
             F.col("neighbor_rank") <= k).persist()
         if final:
-            done = top
-        else:
-            kth = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d"))
-            ok = kth.where((F.col("_n") >= k) & (F.col("_d") <= width)).select("id")
-            done = top.join(ok, "id", "left_semi")
-            pending = pending.join(ok, "id", "left_anti").checkpoint()
+            settled = top if settled is None else settled.unionByName(top)
+            break
+        kth = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d"))
+        ok = kth.where((F.col("_n") >= k) & (F.col("_d") <= width)).select("id")
+        done = top.join(ok, "id", "left_semi")
         settled = done if settled is None else settled.unionByName(done)
-        if final or pending.limit(1).count() == 0:
+        pending = pending.join(ok, "id", "left_anti").checkpoint()
+        # A pending query with k candidates already knows a k-th distance; a
+        # block at least that wide settles it, so the next width covers most
+        # of those bounds instead of only doubling.
+        bounds = kth.where((F.col("_n") >= k) & (F.col("_d") > width)).agg(
+            F.percentile_approx("_d", 0.9, 1000).alias("p90")).first()["p90"]
+        if pending.limit(1).count() == 0:
             break
-        width *= 2
+        width = max(2 * width, bounds or 0.0)
     return settled.select("id", F.col("neighbor_rank").cast("int"),
                           F.col("nid").alias("neighbor"), "distance")
