@@ -65,6 +65,27 @@ def with_rates(seasons: DataFrame) -> DataFrame:
     )
 
 
+METRICS = {
+    "batting_avg": M.batting_avg,
+    "slg": M.slg,
+    "obp": M.obp,
+    "obp_modern": M.obp_modern,
+    "obp_early": M.obp_early,
+    "batting_avg_rounded": M.rounded_batting_avg,
+}
+
+
+def metric(df: DataFrame, name: str, keys: list[str] = SEASON_KEY) -> DataFrame:
+    """Project the key columns and one named rate, aliased to its name.
+
+    Naming the result through ``alias`` keeps it stable whatever column name
+    Spark would generate for the expression.
+    """
+    if name not in METRICS:
+        raise ValueError(f"unknown metric {name!r}; choose from {sorted(METRICS)}")
+    return df.select(*keys, METRICS[name]().alias(name))
+
+
 def seasons_between(df: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """Keep seasons with ``start <= yearid <= end``; the filter reaches the Parquet scan."""
     if start is not None:

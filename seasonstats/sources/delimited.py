@@ -22,8 +22,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seasonstats.schemas import COUNT_COLUMNS, PEOPLE_SCHEMA, STINT_COLUMNS
 
@@ -151,3 +152,41 @@ def header_style(first_line: Column) -> Column:
     h = F.regexp_replace(first_line, "^\ufeff", "")
     return (F.when(h.startswith("playerID"), F.lit("camel"))
             .when(h.startswith("player_id"), F.lit("snake")).otherwise(F.lit("other")))
+
+
+def read_positional_csv(spark: SparkSession, path: str, layout: Layout, sep: str = ",",
+                        header: bool = True) -> DataFrame:
+    """Load delimited files from storage by field position, with the same checks.
+
+    Spark's CSV reader binds every field as text under the layout's column
+    names (header names are ignored), marks lines with the wrong number of
+    fields as corrupt, and keeps empty fields as empty text so they can be
+    told apart from missing ones. The type rules then run on the text. The
+    parsed frame is checkpointed before anyone selects from it: with column
+    pruning the reader would otherwise skip the corrupt-record check for
+    columns nobody reads.
+
+    Returns ``path, text, reason`` plus the typed columns, like ``parse_lines``
+    (without line numbers, which the CSV reader does not expose).
+    """
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in layout.columns]
+                               + [T.StructField("_corrupt", T.StringType())])
+    raw = (spark.read.schema(text_schema)
+           .option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+           .option("nullValue", "\u0000").option("emptyValue", "")
+           .csv(path)
+           .withColumn("path", F.col("_metadata.file_path"))).checkpoint()
+    fields = [F.coalesce(F.col(c), F.lit("")) for c in layout.columns]
+    empty_key = F.greatest(*[(fields[i] == "") for i in layout.key_positions]) \
+        if len(layout.key_positions) > 1 else (fields[layout.key_positions[0]] == "")
+    bad = [~((fields[i] == "") | _valid(fields[i], t))
+           for i, t in enumerate(layout.types) if t != "string"]
+    reason = (F.when(F.col("_corrupt").isNotNull(), F.lit("field_count"))
+              .when(empty_key, F.lit("empty_key"))
+              .when(F.greatest(*bad), F.lit("bad_value")))
+    ok = reason.isNull()
+    typed = [F.when(ok, _typed(fields[i], t)).alias(c)
+             for i, (c, t) in enumerate(zip(layout.columns, layout.types))]
+    text = F.coalesce(F.col("_corrupt"), F.concat_ws(sep, *fields))
+    return raw.select("path", text.alias("text"), reason.alias("reason"), *typed)

@@ -84,3 +84,33 @@ def test_real_delivery_reject_counts_add_up(spark, medium):
     rejects = loads.all_rejects(lines).count()
     assert sum(r.rejected for r in summary) == rejects
     assert all(r.accepted + r.rejected == r.data_lines for r in summary)
+
+
+def test_positional_csv_files_from_storage(spark, tmp_path):
+    from seasonstats.sources.delimited import read_positional_csv
+
+    # A made-up delivery file with a header, a quoted comma, a short line and a bad count.
+    text = "\n".join([
+        "player_id,year,stint,team_id,league_id,g,ab,r,h,double,triple,hr,rbi,sb,cs,bb,so,ibb,hbp,sh,sf,g_idp",
+        GOOD,
+        'q01,1991,1,"A,B",NA,1,2,,1,0,0,0,0,0,0,0,0,0,0,0,,0',
+        "short01,1991,1",
+        GOOD.replace(",500,", ",12a,"),
+    ])
+    path = tmp_path / "Batting.csv"
+    path.write_text(text + "\n")
+    rows = read_positional_csv(spark, str(path), BATTING_LAYOUT).collect()
+    by_reason = sorted((r.reason or "ok", r.playerid) for r in rows)
+    assert by_reason == [("bad_value", None), ("field_count", None), ("ok", "abc01"), ("ok", "q01")]
+    q = next(r for r in rows if r.playerid == "q01")
+    assert q.teamid == "A,B" and q.lgid == "NA" and q.runs is None and q.sf is None
+
+
+def test_metric_projection_names_its_column(spark):
+    from seasonstats.plans.seasons import metric
+
+    df = spark.createDataFrame([("p", 1990, 10, 40)], "playerid string, yearid int, hits int, ab int")
+    out = metric(df, "batting_avg")
+    assert out.columns == ["playerid", "yearid", "batting_avg"] and out.first().batting_avg == 0.25
+    with pytest.raises(ValueError):
+        metric(df, "nope")
