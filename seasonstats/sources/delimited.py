@@ -74,16 +74,21 @@ def strip_cr(line: str | Column = "line") -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def split_fields(text: Column) -> Column:
-    """Split a line into unquoted field texts (an array; a blank line has one field)."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
+def raw_fields(text: Column) -> Column:
+    """Split a line into field texts, quotes still on (an array; a blank line has one field)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
+
+
+def unquote(f: Column) -> Column:
+    """Field value: a quoted field loses its outer quotes and its doubled quotes."""
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    inner = F.substring(f, F.lit(2), F.length(f) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+def split_fields(text: Column) -> Column:
+    """Split a line into unquoted field texts."""
+    return F.transform(raw_fields(text), unquote)
 
 
 def _valid(field: Column, type_name: str) -> Column:
@@ -111,24 +116,34 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse data lines of one layout: ``path, line_no, text, reason`` plus typed fields.
 
     ``reason`` is NULL for an accepted line. ``lines`` must already exclude
-    headers. Typed fields are NULL on rejected lines.
+    headers. Typed fields are NULL on rejected lines. The work runs in
+    stages (split, fields, verdict, types) so that the split and the verdict
+    are each computed once per line, and an input with fewer partitions than
+    the cluster has cores is spread out first.
     """
-    text = strip_cr("line")
-    staged = lines.select("path", "line_no", text.alias("text")).withColumn(
-        "_f", split_fields(F.col("text")))
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
     n = len(layout.columns)
-    field = [F.col("_f")[i] for i in range(n)]
-    empty_key = F.greatest(*[(field[i] == "") for i in layout.key_positions]) \
-        if len(layout.key_positions) > 1 else (field[layout.key_positions[0]] == "")
-    bad = [~((field[i] == "") | _valid(field[i], t))
-           for i, t in enumerate(layout.types) if t != "string"]
-    reason = (F.when(F.size("_f") != n, F.lit("field_count"))
+    split = lines.select("path", "line_no", strip_cr("line").alias("text")).select(
+        "path", "line_no", "text", raw_fields(F.col("text")).alias("_raw"))
+    fields = split.select(
+        "path", "line_no", "text", F.size("_raw").alias("_n"),
+        *[unquote(F.coalesce(F.get(F.col("_raw"), F.lit(i)), F.lit(""))).alias(f"_f{i}")
+          for i in range(n)])
+    f = [F.col(f"_f{i}") for i in range(n)]
+    empty_key = F.greatest(*[(f[i] == "") for i in layout.key_positions]) \
+        if len(layout.key_positions) > 1 else (f[layout.key_positions[0]] == "")
+    bad = [~((f[i] == "") | _valid(f[i], t)) for i, t in enumerate(layout.types) if t != "string"]
+    reason = (F.when(F.col("_n") != n, F.lit("field_count"))
               .when(empty_key, F.lit("empty_key"))
               .when(F.greatest(*bad), F.lit("bad_value")))
-    ok = reason.isNull()
-    typed = [F.when(ok, _typed(field[i], t)).alias(c)
+    judged = fields.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    typed = [F.when(ok, _typed(f[i], t)).alias(c)
              for i, (c, t) in enumerate(zip(layout.columns, layout.types))]
-    return staged.select("path", "line_no", "text", reason.alias("reason"), *typed)
+    return judged.select("path", "line_no", "text", "reason", *typed)
 
 
 def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
