@@ -101,6 +101,26 @@ def _valid(field: Column, type_name: str) -> Column:
     return F.lit(True)
 
 
+def _all_valid(fields: list[Column], types: tuple[str, ...]) -> Column:
+    """True when every typed field is empty or passes its type rule.
+
+    One ``forall`` per type over that type's fields keeps the generated code
+    small however many columns a layout has.
+    """
+    def rule(type_name: str):
+        return lambda x: (x == "") | _valid(x, type_name)
+
+    checks = []
+    for type_name in ("int", "double", "date"):
+        group = [f for f, t in zip(fields, types) if t == type_name]
+        if group:
+            checks.append(F.forall(F.array(*group), rule(type_name)))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out & c
+    return out
+
+
 def _typed(field: Column, type_name: str) -> Column:
     value = F.when(field != "", field)
     if type_name == "int":
@@ -127,18 +147,16 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         lines = lines.repartition(cores)
     n = len(layout.columns)
     split = lines.select("path", "line_no", strip_cr("line").alias("text")).select(
-        "path", "line_no", "text", raw_fields(F.col("text")).alias("_raw"))
+        "path", "line_no", "text", split_fields(F.col("text")).alias("_raw"))
     fields = split.select(
         "path", "line_no", "text", F.size("_raw").alias("_n"),
-        *[unquote(F.coalesce(F.get(F.col("_raw"), F.lit(i)), F.lit(""))).alias(f"_f{i}")
-          for i in range(n)])
+        *[F.coalesce(F.get(F.col("_raw"), F.lit(i)), F.lit("")).alias(f"_f{i}") for i in range(n)])
     f = [F.col(f"_f{i}") for i in range(n)]
     empty_key = F.greatest(*[(f[i] == "") for i in layout.key_positions]) \
         if len(layout.key_positions) > 1 else (f[layout.key_positions[0]] == "")
-    bad = [~((f[i] == "") | _valid(f[i], t)) for i, t in enumerate(layout.types) if t != "string"]
     reason = (F.when(F.col("_n") != n, F.lit("field_count"))
               .when(empty_key, F.lit("empty_key"))
-              .when(F.greatest(*bad), F.lit("bad_value")))
+              .when(~_all_valid(f, layout.types), F.lit("bad_value")))
     judged = fields.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     typed = [F.when(ok, _typed(f[i], t)).alias(c)
