@@ -181,6 +181,31 @@ def season_totals(stints: DataFrame) -> DataFrame:
     )
 
 
+def totals_with_ops_plus(stints: DataFrame) -> DataFrame:
+    """OPS and league-relative OPS+ of every player-season from stint-summed totals.
+
+    A traded player's figure covers the whole season instead of the last
+    stint. The league of a season is the league of its highest clean stint
+    (``latest_by_key``'s rule); league baselines sum the totals of the
+    seasons with both rates in that league and season, as in
+    ``with_all_rates``. Batting, on-base and slugging follow the analytics
+    formulas on the totals.
+    """
+    totals = season_totals(stints)
+    league = latest_by_key(stints).select("playerid", "yearid", "lgid")
+    rows = totals.join(league, SEASON_KEY, "left")
+    era = F.col("yearid") >= SACRIFICE_FLY_ERA
+    den = (F.col("ab") + F.col("bb") + F.col("hbp") + F.when(era, F.col("sf")).otherwise(F.lit(0)))
+    lg = rows.where(F.col("obp").isNotNull() & F.col("slg").isNotNull()).groupBy("yearid", "lgid").agg(
+        F.try_divide(F.sum(M.obp_numerator()), F.sum(den)).cast("double").alias("lg_obp"),
+        F.try_divide(F.sum(M.total_bases()), F.sum("ab")).cast("double").alias("lg_slg"))
+    ops_plus = 100 * (F.try_divide(F.col("obp"), F.col("lg_obp"))
+                      + F.try_divide(F.col("slg"), F.col("lg_slg")) - 1)
+    return rows.join(lg, ["yearid", "lgid"], "left").select(
+        "playerid", "yearid", "lgid", "stints", "ab", "batting_avg", "obp", "slg",
+        M.ops().alias("ops"), ops_plus.cast("double").alias("ops_plus"))
+
+
 # ---------------------------------------------------------------------------
 # Batch jobs: read a stored table, write a new one
 # ---------------------------------------------------------------------------
@@ -317,6 +342,10 @@ def run_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_totals(run_clean_stints(spark, data_dir))
 
 
+def run_season_totals_ops_plus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals_with_ops_plus(run_clean_stints(spark, data_dir))
+
+
 def run_batting_avg_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasons where the exact and the rounded batting average disagree beyond rounding."""
     seasons = keyed_seasons(spark, data_dir)
@@ -435,3 +464,19 @@ top AS (SELECT playerid FROM f GROUP BY playerid ORDER BY count(*) DESC, playeri
 SELECT playerid, yearid, stint, teamid, hits, ab, batting_avg, slg, obp
 FROM f WHERE playerid IN (SELECT playerid FROM top)
 """
+
+SEASON_TOTALS_OPS_PLUS_SQL = f"""
+WITH t AS ({SEASON_TOTALS_SQL}),
+k AS (SELECT playerid, yearid, lgid FROM ({LATEST_BY_KEY_SQL})),
+r AS (SELECT t.*, k.lgid FROM t LEFT JOIN k USING (playerid, yearid)),
+lg AS (
+  SELECT yearid, lgid,
+         sum(hits + bb + hbp) / nullif(sum(ab + bb + hbp + CASE WHEN yearid >= 1954 THEN sf ELSE 0 END), 0)
+           AS lg_obp,
+         sum(hits + doubles + 2 * triples + 3 * hr) / nullif(sum(ab), 0) AS lg_slg
+  FROM r WHERE obp IS NOT NULL AND slg IS NOT NULL GROUP BY yearid, lgid
+)
+SELECT r.playerid, r.yearid, r.lgid, r.stints, r.ab, r.batting_avg, r.obp, r.slg, r.obp + r.slg AS ops,
+       100 * (r.obp / nullif(lg.lg_obp, 0) + r.slg / nullif(lg.lg_slg, 0) - 1) AS ops_plus
+FROM r LEFT JOIN lg ON r.yearid = lg.yearid AND r.lgid = lg.lgid
+"""
