@@ -58,6 +58,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def write_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> str:
+    """Store ``df`` as catalog table ``table`` at ``path``, bucketed and sorted by ``keys``.
+
+    A join or aggregation on ``keys`` against a bucketed table reads the
+    buckets as they lie: only the other side is shuffled, into the same
+    number of buckets. For a keyed table patched with small corrections,
+    that keeps the large side in place.
+    """
+    (df.write.format("parquet").mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return path
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

@@ -82,3 +82,23 @@ def test_dates_and_whole_years(spark):
     assert rows[0].b is None and rows[3].b is None and rows[4].b is None
     ages = df.select(whole_years_between(calendar_date("y", "m", "d"), F.col("debut")).alias("a")).collect()
     assert ages[1].a == 17 and ages[2].a == 20
+
+
+def test_bucketed_season_table_is_not_shuffled_by_an_upsert(spark, small, tmp_path):
+    from seasonstats.operators.keyed import upsert
+    from seasonstats.plans.revisions import season_patch
+    from seasonstats.sources.tables import write_bucketed
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucket_test")
+    filled = seasons.with_rates(seasons.keyed_seasons(spark, small))
+    write_bucketed(filled, "bucket_test.seasons", ["playerid", "yearid"], 8, str(tmp_path / "b"))
+    base = spark.table("bucket_test.seasons")
+    patch = season_patch(read_source(spark, small, "batting_revisions"))
+    merged = upsert(base, patch, ["playerid", "yearid"], validate=False)
+    merged.write.format("noop").mode("overwrite").save()
+    lines = _plan(merged).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "bucket_test.seasons" in line)
+    first_exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    # The base side is printed first; no exchange sits above its bucketed scan.
+    assert scan < first_exchange
+    assert merged.count() == upsert(filled, patch, ["playerid", "yearid"]).count()
