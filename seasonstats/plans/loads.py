@@ -23,8 +23,8 @@ from seasonstats.schemas import (
 )
 from seasonstats.session import checkpoint_root, new_location
 from seasonstats.sources.delimited import (
-    BATTING_LAYOUT, PEOPLE_LAYOUT, accepted_rows, data_lines, header_style, parse_lines,
-    rejected_rows,
+    BATTING_LAYOUT, PEOPLE_LAYOUT, accepted_rows, data_lines, header_style, judge_lines,
+    parse_lines, rejected_rows,
 )
 from seasonstats.sources.tables import (
     create_tables, read_source, read_table, register_location, write_table,
@@ -49,9 +49,13 @@ def mapped_stints(lines: DataFrame) -> DataFrame:
 
 
 def all_rejects(lines: DataFrame) -> DataFrame:
-    """Every rejected data line of the batting and biography files, with its reason."""
-    return rejected_rows(parsed_batting(lines), BATTING_LAYOUT).unionByName(
-        rejected_rows(parsed_people(lines), PEOPLE_LAYOUT))
+    """Every rejected data line of the batting and biography files, with its reason.
+
+    One pass over the lines: each is judged under its file's layout.
+    """
+    judged = judge_lines(lines, [BATTING_LAYOUT, PEOPLE_LAYOUT])
+    return judged.where(F.col("kind").isNotNull() & F.col("reason").isNotNull()).select(
+        "path", "line_no", "kind", "reason", F.col("text").alias("line"))
 
 
 def season_table_from_rows(stints: DataFrame) -> DataFrame:
@@ -61,26 +65,27 @@ def season_table_from_rows(stints: DataFrame) -> DataFrame:
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
-    """Per delivered file: kind, header spelling, data lines, accepted and rejected."""
-    is_batting = F.col("path").contains(BATTING_LAYOUT.path_marker)
-    body = lines.where(F.col("line_no") != 1)
-    batting = parse_lines(body.where(is_batting), BATTING_LAYOUT).select("path", "reason")
-    people = parse_lines(body.where(~is_batting), PEOPLE_LAYOUT).select("path", "reason")
-    counts = batting.unionByName(people).groupBy("path").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
+    """Per delivered file: kind, header spelling, data lines, accepted and rejected.
+
+    Files whose path names no batting folder are judged as biography files.
+    One pass over the lines feeds one grouped aggregate per file; the header
+    comes from line 1 in the same aggregate.
+    """
+    judged = judge_lines(lines, [BATTING_LAYOUT], fallback=PEOPLE_LAYOUT).select(
+        "path", "line_no", "reason", F.lit(None).cast("string").alias("_header"))
     headers = lines.where(F.col("line_no") == 1).select(
-        "path", header_style(F.col("line")).alias("header_style"))
-    paths = lines.select("path").distinct()
-    out = paths.join(headers, "path", "left").join(counts, "path", "left")
-    kind = F.when(is_batting, F.lit("batting")).otherwise(F.lit("people"))
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "path", kind.alias("kind"), "header_style",
-        F.coalesce("data_lines", zero).alias("data_lines"),
-        F.coalesce("accepted", zero).alias("accepted"),
-        F.coalesce("rejected", zero).alias("rejected"))
+        "path", "line_no", F.lit(None).cast("string").alias("reason"),
+        header_style(F.col("line")).alias("_header"))
+    body = F.col("line_no") != 1
+    out = judged.unionByName(headers).groupBy("path").agg(
+        F.max("_header").alias("header_style"),
+        F.count(F.when(body, 1)).alias("data_lines"),
+        F.count(F.when(body & F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count(F.when(body & F.col("reason").isNotNull(), 1)).alias("rejected"))
+    kind = F.when(F.col("path").contains(BATTING_LAYOUT.path_marker), F.lit("batting")) \
+        .otherwise(F.lit("people"))
+    return out.select("path", kind.alias("kind"), "header_style", "data_lines", "accepted",
+                      "rejected")
 
 
 # ---------------------------------------------------------------------------

@@ -132,6 +132,36 @@ def _typed(field: Column, type_name: str) -> Column:
     return value
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
+def _staged_fields(lines: DataFrame, width: int) -> DataFrame:
+    """``path, line_no, text, _n`` and the first ``width`` unquoted fields ``_f0..``.
+
+    The split runs once per line; missing fields are empty text.
+    """
+    split = lines.select("path", "line_no", strip_cr("line").alias("text")).select(
+        "path", "line_no", "text", split_fields(F.col("text")).alias("_raw"))
+    return split.select(
+        "path", "line_no", "text", F.size("_raw").alias("_n"),
+        *[F.coalesce(F.get(F.col("_raw"), F.lit(i)), F.lit("")).alias(f"_f{i}")
+          for i in range(width)])
+
+
+def _verdict(layout: Layout) -> Column:
+    """The reject reason of a staged line under ``layout``, NULL when accepted."""
+    n = len(layout.columns)
+    f = [F.col(f"_f{i}") for i in range(n)]
+    empty_key = F.greatest(*[(f[i] == "") for i in layout.key_positions]) \
+        if len(layout.key_positions) > 1 else (f[layout.key_positions[0]] == "")
+    return (F.when(F.col("_n") != n, F.lit("field_count"))
+            .when(empty_key, F.lit("empty_key"))
+            .when(~_all_valid(f, layout.types), F.lit("bad_value")))
+
+
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse data lines of one layout: ``path, line_no, text, reason`` plus typed fields.
 
@@ -141,29 +171,37 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     are each computed once per line, and an input with fewer partitions than
     the cluster has cores is spread out first.
     """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
     n = len(layout.columns)
-    split = lines.select("path", "line_no", strip_cr("line").alias("text")).select(
-        "path", "line_no", "text", split_fields(F.col("text")).alias("_raw"))
-    fields = split.select(
-        "path", "line_no", "text", F.size("_raw").alias("_n"),
-        *[F.coalesce(F.get(F.col("_raw"), F.lit(i)), F.lit("")).alias(f"_f{i}") for i in range(n)])
-    f = [F.col(f"_f{i}") for i in range(n)]
-    empty_key = F.greatest(*[(f[i] == "") for i in layout.key_positions]) \
-        if len(layout.key_positions) > 1 else (f[layout.key_positions[0]] == "")
-    reason = (F.when(F.col("_n") != n, F.lit("field_count"))
-              .when(empty_key, F.lit("empty_key"))
-              .when(~_all_valid(f, layout.types), F.lit("bad_value")))
-    judged = fields.withColumn("reason", reason)
+    judged = _staged_fields(_spread(lines), n).withColumn("reason", _verdict(layout))
     ok = F.col("reason").isNull()
-    typed = [F.when(ok, _typed(f[i], t)).alias(c)
+    typed = [F.when(ok, _typed(F.col(f"_f{i}"), t)).alias(c)
              for i, (c, t) in enumerate(zip(layout.columns, layout.types))]
     return judged.select("path", "line_no", "text", "reason", *typed)
 
 
+def judge_lines(lines: DataFrame, layouts: list[Layout], fallback: Layout | None = None) -> DataFrame:
+    """One pass over mixed delivered lines: ``path, line_no, kind, text, reason``.
+
+    Each data line is judged under the layout whose path marker its path
+    contains (or ``fallback``); lines of no layout get a NULL kind. Line 1
+    of every file is left out. The split runs once per line whatever the
+    number of layouts.
+    """
+    body = _spread(lines).where(F.col("line_no") != 1)
+    staged = _staged_fields(body, max(len(x.columns) for x in layouts))
+    kind = None
+    reason = None
+    for layout in layouts:
+        hit = F.col("path").contains(layout.path_marker)
+        kind = F.when(hit, F.lit(layout.kind)) if kind is None else kind.when(hit, F.lit(layout.kind))
+        reason = (F.when(hit, _verdict(layout)) if reason is None
+                  else reason.when(hit, _verdict(layout)))
+    if fallback is not None:
+        kind = kind.otherwise(F.lit(fallback.kind))
+        reason = reason.otherwise(_verdict(fallback))
+    return staged.select("path", "line_no", kind.alias("kind"), "text", reason.alias("reason"))
+
+
 def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Lines of this layout's files other than line 1 (the header)."""
     return lines.where(F.col("path").contains(layout.path_marker) & (F.col("line_no") != 1))
