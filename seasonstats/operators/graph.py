@@ -30,15 +30,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType)
+            .alias("old"))
+        # Each node keeps its previous label beside the new minimum, so the
+        # convergence check reads the checkpointed round instead of a join.
+        merged = labels.select("node", "label", F.col("label").alias("old")).unionByName(pushed) \
+            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         jumped = merged.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"),
+            "old").checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
