@@ -95,9 +95,11 @@ def start_apply_revisions(spark: SparkSession, base_stints: DataFrame, correctio
         log.commit(-1, first)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
+        # Micro-batches commit in order, so a replayed batch is at or below
+        # the newest committed id.
+        last_id, paths = log.latest()
+        if batch_id <= last_id:
             return
-        _, paths = log.latest()
         current = spark.read.schema(_VERSIONED).parquet(paths["stints"])
         rows = batch.select(*STINT_COLUMNS, "revised_at", "revision_id")
         merged = _merge_corrections(current, rows)
@@ -143,10 +145,10 @@ def start_csv_ingest(spark: SparkSession, lines: DataFrame, state_dir: str,
     log = VersionLog(spark, state_dir)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
+        latest = log.latest()
+        if latest is not None and batch_id <= latest[0]:
             return
         parsed = parse_lines(data_lines(batch, BATTING_LAYOUT), BATTING_LAYOUT).persist()
-        latest = log.latest()
         accepted = accepted_rows(parsed, BATTING_LAYOUT)
         if latest is not None:
             accepted = spark.read.schema(STINT_SCHEMA).parquet(latest[1]["seasons"]).unionByName(

@@ -34,15 +34,15 @@ class VersionLog:
             return None
 
     def latest(self) -> tuple[int, dict[str, str]] | None:
-        """The newest committed batch id and its table paths by name."""
+        """The newest committed batch id and its table paths by name (one small job)."""
         log = self._log()
         if log is None:
             return None
-        last = log.agg(F.max("batch_id")).first()[0]
-        if last is None:
+        newest = log.groupBy("batch_id").agg(F.collect_list(F.struct("name", "path")).alias("t")) \
+            .orderBy(F.desc("batch_id")).limit(1).collect()
+        if not newest:
             return None
-        rows = log.where(F.col("batch_id") == last).collect()
-        return int(last), {r["name"]: r["path"] for r in rows}
+        return int(newest[0]["batch_id"]), {r["name"]: r["path"] for r in newest[0]["t"]}
 
     def paths(self, name: str) -> list[str]:
         """Every committed path of ``name``, oldest first (for append-only tables)."""
