@@ -24,7 +24,7 @@ from seasonstats.schemas import (
 from seasonstats.session import checkpoint_root, new_location
 from seasonstats.sources.delimited import (
     BATTING_LAYOUT, PEOPLE_LAYOUT, accepted_rows, data_lines, header_style, judge_lines,
-    parse_lines, rejected_rows,
+    keep_where, parse_lines, rejected_rows,
 )
 from seasonstats.sources.tables import (
     create_tables, read_source, read_table, register_location, write_table,
@@ -54,8 +54,8 @@ def all_rejects(lines: DataFrame) -> DataFrame:
     One pass over the lines: each is judged under its file's layout.
     """
     judged = judge_lines(lines, [BATTING_LAYOUT, PEOPLE_LAYOUT])
-    return judged.where(F.col("kind").isNotNull() & F.col("reason").isNotNull()).select(
-        "path", "line_no", "kind", "reason", F.col("text").alias("line"))
+    return keep_where(judged, F.col("kind").isNotNull() & F.col("reason").isNotNull(),
+                      ["path", "line_no", "kind", "reason", F.col("text").alias("line")])
 
 
 def season_table_from_rows(stints: DataFrame) -> DataFrame:

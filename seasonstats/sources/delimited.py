@@ -207,15 +207,27 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.where(F.col("path").contains(layout.path_marker) & (F.col("line_no") != 1))
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[Column | str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Written as an explode of a zero- or one-element array rather than a
+    filter: Spark pushes filters down through projections and repartitions,
+    which would evaluate the line verdict twice, and before the lines are
+    spread over the cluster. A generator is a barrier to that pushdown.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    one = F.filter(F.array(F.struct(*cols)), lambda _: condition)
+    return df.select(F.explode(one).alias("_kept")).select("_kept.*")
+
+
 def accepted_rows(parsed: DataFrame, layout: Layout, keep_origin: bool = False) -> DataFrame:
     cols = (["path", "line_no"] if keep_origin else []) + list(layout.columns)
-    return parsed.where(F.col("reason").isNull()).select(*cols)
+    return keep_where(parsed, F.col("reason").isNull(), cols)
 
 
 def rejected_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "path", "line_no", F.lit(layout.kind).alias("kind"), "reason",
-        F.col("text").alias("line"))
+    return keep_where(parsed, F.col("reason").isNotNull(), [
+        "path", "line_no", F.lit(layout.kind).alias("kind"), "reason", F.col("text").alias("line")])
 
 
 def header_style(first_line: Column) -> Column:
