@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.session import checkpoint_root
+from seasonstats.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -16,18 +16,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     edges to their neighbours and keeps the minimum (a grouped aggregate,
     partial per map task), then shortcuts every label to its own label, which
     roughly halves the remaining distance to the component's minimum.
-    Rounds repeat until no label changes. Lineage is cut with a reliable
-    checkpoint in the shared checkpoint folder every round, so a lost
-    executor recomputes one round, not the whole history.
+    Rounds repeat until no label changes. Every round's labels are written
+    to the shared checkpoint folder, so a lost executor recomputes one round,
+    not the whole history.
 
     Returns ``node, component, component_size``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
+    both = materialize(edges.select(F.col("src"), F.col("dst")).unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    ).where(F.col("src") != F.col("dst")).distinct(), "components_edges")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
+                         "components_labels")
     for _ in range(max_rounds):
         pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType)
@@ -37,9 +36,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         merged = labels.select("node", "label", F.col("label").alias("old")).unionByName(pushed) \
             .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = merged.join(hop, "label", "left").select(
+        jumped = materialize(merged.join(hop, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"),
-            "old").checkpoint()
+            "old"), "components_labels")
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:

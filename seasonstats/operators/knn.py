@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonstats.session import materialize
+
 
 def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
               grid_features: list[str] | None = None, width: float | None = None,
@@ -36,8 +38,8 @@ def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
     """
     grid_features = grid_features or features[:3]
     dims = len(grid_features)
-    pts = points.select(F.col(id_col).alias("id"), *[F.col(f).cast("double").alias(f)
-                                                    for f in features]).checkpoint()
+    pts = materialize(points.select(F.col(id_col).alias("id"),
+                                    *[F.col(f).cast("double").alias(f) for f in features]), "knn_points")
     stats = pts.agg(F.count(F.lit(1)).alias("n"),
                     *[(F.max(f) - F.min(f)).alias(f"span_{i}") for i, f in enumerate(grid_features)],
                     *[F.percentile_approx(f, [0.25, 0.75], 1000).alias(f"iqr_{i}")
@@ -67,9 +69,8 @@ def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
             "id", *features, *cell_cols, F.explode(offsets).alias("_o")).select(
             "id", *features, *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(cell_cols)])
         pairs = probe.join(cand, cell_cols).where(F.col("id") != F.col("nid"))
-        top = pairs.select("id", "nid", dist.alias("distance")).withColumn(
-            "neighbor_rank", F.row_number().over(order)).where(
-            F.col("neighbor_rank") <= k).persist()
+        top = materialize(pairs.select("id", "nid", dist.alias("distance")).withColumn(
+            "neighbor_rank", F.row_number().over(order)).where(F.col("neighbor_rank") <= k), "knn_round")
         if final:
             settled = top if settled is None else settled.unionByName(top)
             break
@@ -77,7 +78,7 @@ def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
         ok = kth.where((F.col("_n") >= k) & (F.col("_d") <= width)).select("id")
         done = top.join(ok, "id", "left_semi")
         settled = done if settled is None else settled.unionByName(done)
-        pending = pending.join(ok, "id", "left_anti").checkpoint()
+        pending = materialize(pending.join(ok, "id", "left_anti"), "knn_pending")
         # A pending query with k candidates already knows a k-th distance; a
         # block at least that wide settles it, so the next width covers most
         # of those bounds instead of only doubling.

@@ -21,7 +21,7 @@ from seasonstats.plans.seasons import latest_by_key, with_rates
 from seasonstats.schemas import (
     PEOPLE_SCHEMA, RATE_COLUMNS, SEASON_SCHEMA, STINT_COLUMNS, STINT_SCHEMA,
 )
-from seasonstats.session import checkpoint_root, new_location
+from seasonstats.session import checkpoint_root, materialize, new_location
 from seasonstats.sources.delimited import (
     BATTING_LAYOUT, PEOPLE_LAYOUT, accepted_rows, data_lines, header_style, judge_lines,
     keep_where, parse_lines, rejected_rows,
@@ -100,11 +100,12 @@ def _warehouse(spark: SparkSession, namespace: str) -> str:
 def load_batting_job(spark: SparkSession, lines: DataFrame, namespace: str) -> tuple[str, str]:
     """Load batting files into ``namespace.player_batting_by_year``; quarantine bad lines.
 
-    The parsed lines are checkpointed once, so the accepted rows and the
-    quarantine come from one parse. Returns (table path, quarantine path).
+    The parsed lines are written once to the shared folder, so the accepted
+    rows and the quarantine come from one parse. Returns (table path,
+    quarantine path).
     """
     create_tables(spark, namespace, _warehouse(spark, namespace))
-    parsed = parsed_batting(lines).checkpoint()
+    parsed = materialize(parsed_batting(lines), "parsed_batting_lines")
     quarantine = write_table(rejected_rows(parsed, BATTING_LAYOUT),
                              new_location(spark, "batting_quarantine"))
     seasons = season_table_from_rows(accepted_rows(parsed, BATTING_LAYOUT))
@@ -116,7 +117,7 @@ def load_batting_job(spark: SparkSession, lines: DataFrame, namespace: str) -> t
 def load_players_job(spark: SparkSession, lines: DataFrame, namespace: str) -> tuple[str, str]:
     """Load biography files into ``namespace.player_info``; quarantine bad lines."""
     create_tables(spark, namespace, _warehouse(spark, namespace))
-    parsed = parsed_people(lines).checkpoint()
+    parsed = materialize(parsed_people(lines), "parsed_people_lines")
     quarantine = write_table(rejected_rows(parsed, PEOPLE_LAYOUT),
                              new_location(spark, "people_quarantine"))
     players = clean_people(accepted_rows(parsed, PEOPLE_LAYOUT))
@@ -135,7 +136,7 @@ def nightly_season_build_job(spark: SparkSession, lines: DataFrame,
     A failure before the repoint leaves readers on the previous table.
     """
     create_tables(spark, namespace, _warehouse(spark, namespace))
-    parsed = parsed_batting(lines).checkpoint()
+    parsed = materialize(parsed_batting(lines), "parsed_batting_lines")
     quarantine = write_table(rejected_rows(parsed, BATTING_LAYOUT),
                              new_location(spark, "batting_quarantine"))
     filled = with_rates(latest_by_key(accepted_rows(parsed, BATTING_LAYOUT)))

@@ -21,6 +21,7 @@ from seasonstats.operators.knn import exact_knn
 from seasonstats.plans.careers import CAREER_BATTING_SQL, career_batting
 from seasonstats.plans.people import keyed_people
 from seasonstats.plans.seasons import clean_stints, season_totals
+from seasonstats.session import materialize
 from seasonstats.sources.tables import read_source
 
 PROFILE_FEATURES = ["batting_avg", "slg", "obp", "hr_rate", "bb_rate"]
@@ -147,7 +148,7 @@ def run_hitter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_next_season_avg_model(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = season_totals(clean_stints(read_source(spark, data_dir, "batting")))
-    history = season_history(totals, keyed_people(spark, data_dir)).checkpoint()
+    history = materialize(season_history(totals, keyed_people(spark, data_dir)), "season_history")
     model = fit_next_season_model(training_pairs(history))
     return score_latest(model, history)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and shuffle sizes from
 # runtime statistics, which covers skewed keys and small join sides; the UTC
@@ -67,3 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one written table of job ``name``."""
     return f"{checkpoint_root(spark)}/seasonstats/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint()`` does, in one columnar
+    Parquet write instead of a job that computes the rows and a second one
+    that serializes them. A lost executor then recomputes from this table,
+    not from the start of an iterative job.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasonstats.schemas import COUNT_COLUMNS, PEOPLE_SCHEMA, STINT_COLUMNS
+from seasonstats.session import materialize
 
 # A field is a run of characters other than comma and quote, or a quoted
 # section (which may run to the end of the line when it is never closed).
@@ -245,9 +246,9 @@ def read_positional_csv(spark: SparkSession, path: str, layout: Layout, sep: str
     names (header names are ignored), marks lines with the wrong number of
     fields as corrupt, and keeps empty fields as empty text so they can be
     told apart from missing ones. The type rules then run on the text. The
-    parsed frame is checkpointed before anyone selects from it: with column
-    pruning the reader would otherwise skip the corrupt-record check for
-    columns nobody reads.
+    parsed frame is written to the shared folder before anyone selects from
+    it: with column pruning the reader would otherwise skip the
+    corrupt-record check for columns nobody reads.
 
     Returns ``path, text, reason`` plus the typed columns, like ``parse_lines``
     (without line numbers, which the CSV reader does not expose).
@@ -259,7 +260,8 @@ def read_positional_csv(spark: SparkSession, path: str, layout: Layout, sep: str
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
            .option("nullValue", "\u0000").option("emptyValue", "")
            .csv(path)
-           .withColumn("path", F.col("_metadata.file_path"))).checkpoint()
+           .withColumn("path", F.col("_metadata.file_path")))
+    raw = materialize(raw, "positional_csv")
     fields = [F.coalesce(F.col(c), F.lit("")) for c in layout.columns]
     empty_key = F.greatest(*[(fields[i] == "") for i in layout.key_positions]) \
         if len(layout.key_positions) > 1 else (fields[layout.key_positions[0]] == "")
