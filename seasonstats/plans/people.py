@@ -16,6 +16,7 @@ from seasonstats.functions.text import (
 from seasonstats.operators.keyed import greatest_per_key
 from seasonstats.plans.seasons import clean_stints
 from seasonstats.schemas import PEOPLE_COLUMNS, PEOPLE_KEY
+from seasonstats.session import materialize
 from seasonstats.sources.tables import read_source
 
 # ---------------------------------------------------------------------------
@@ -43,12 +44,14 @@ def duplicate_candidates(people: DataFrame) -> DataFrame:
 
     A self equi-join on the match key; ``playerid_a < playerid_b`` keeps each
     pair once. The match key is the whole name plus the birth date, so
-    groups are small; the pair output is what the caller asked for.
+    groups are small; the pair output is what the caller asked for. The
+    folded names are written once, so the Python folding runs once per row
+    rather than once per side of the join.
     """
-    keyed = with_name_keys(people).where(
+    keyed = materialize(with_name_keys(people).where(
         F.col("nf").isNotNull() & F.col("nl").isNotNull() & F.col("birthyear").isNotNull()
         & F.col("birthmonth").isNotNull() & F.col("birthday").isNotNull()
-    ).select("playerid", "nf", "nl", "birthyear", "birthmonth", "birthday")
+    ).select("playerid", "nf", "nl", "birthyear", "birthmonth", "birthday"), "folded_names")
     match = ["nf", "nl", "birthyear", "birthmonth", "birthday"]
     a = keyed.withColumnRenamed("playerid", "playerid_a")
     b = keyed.withColumnRenamed("playerid", "playerid_b")
@@ -65,9 +68,10 @@ def canonical_ids(people: DataFrame) -> DataFrame:
     linked groups are the classes of that match key and links are transitive
     by construction: one grouped aggregate finds every group, with no
     iteration and no pair expansion. Ids without a complete key map to
-    themselves.
+    themselves. The folded names are written once and read by every branch.
     """
-    keyed = with_name_keys(people)
+    keyed = materialize(with_name_keys(people).select(
+        "playerid", "nf", "nl", "birthyear", "birthmonth", "birthday"), "folded_names")
     complete = (F.col("nf").isNotNull() & F.col("nl").isNotNull() & F.col("birthyear").isNotNull()
                 & F.col("birthmonth").isNotNull() & F.col("birthday").isNotNull())
     match = ["nf", "nl", "birthyear", "birthmonth", "birthday"]
