@@ -22,7 +22,7 @@ from seasonstats.plans.seasons import (
 from seasonstats.schemas import (
     COUNT_COLUMNS, SEASON_KEY, SEASON_SCHEMA, STINT_COLUMNS, STINT_KEY,
 )
-from seasonstats.session import new_location
+from seasonstats.session import materialize, new_location
 from seasonstats.sources.tables import read_source, read_table, write_table
 
 DAY_SECONDS = 86400
@@ -192,9 +192,10 @@ def run_season_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasons inserted or changed by the corrections.
 
     Collapsing the clean stints gives the same season rows as collapsing
-    every delivered row, so both sides share one clean-stint aggregate.
+    every delivered row, so both sides share one clean-stint table, written
+    once to the shared folder instead of shuffling the delivered rows twice.
     """
-    clean = _stints(spark, data_dir)
+    clean = materialize(_stints(spark, data_dir), "clean_stints")
     before = latest_by_key(clean)
     after = latest_by_key(apply_corrections(clean, _revisions(spark, data_dir)))
     return season_changes(before, after)
