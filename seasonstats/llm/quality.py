@@ -167,7 +167,9 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     joined = measured.withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit(""))) \
         .join(cutoffs, "_stratum", "left")
     failed = base_failed(m)
-    kept = ~failed & F.coalesce(m["severity"] <= F.col("cutoff"), F.lit(True))
+    # One comparison that needs the cutoff: Spark would move a condition on the measures alone
+    # below their computation and repeat it there.
+    kept = m["severity"] <= F.when(failed, F.lit(-1.0)).otherwise(F.coalesce("cutoff", F.lit(float("inf"))))
     return joined.withColumns({"_failed": failed, "_kept": kept}).drop("_stratum", "cutoff")
 
 

@@ -15,8 +15,7 @@ come last and are hardly ever listed.
 
 Only groups are asked for, so pairs inside a group are not all looked for.
 Equal sets are one from the start. In a first round every document of a list is
-compared with the list's first one alone, which joins large groups in linear
-work. A second round compares the documents of a list that are still in
+compared with the list's head alone, which joins large groups in linear work. A second round compares the documents of a list that are still in
 different groups, which makes the result complete.
 """
 
@@ -41,6 +40,8 @@ SHINGLE = 5
 FREQUENT = 1 << 18
 #: What comparing one candidate costs, in units of writing one key.
 COMPARISON_COST = 8
+#: Different heads that the lists of one large group have in the first round.
+HEADS = 16
 _COUNTED_AT_ONCE = 4_000_000
 _LOCALLY_FREQUENT = 3
 
@@ -227,17 +228,23 @@ def find_groups(docs: DataFrame) -> DataFrame:
     equal = save_step(sets.groupBy("n", "a", "b").agg(F.min("doc_id").alias("head")), "equal_sets")
     heads = sets.join(equal.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
     listed_in = heads.select("doc_id", "n", "last", F.explode("keys").alias("key"))
-    lists = listed_in.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")) \
-        .where(F.col("first") < F.col("_last")).select("key", "first")
+    # A list's head is the document next to a number that depends on the list (by exclusive or),
+    # so that the lists of one large group have different heads.
+    number = F.xxhash64(F.pmod("key", F.lit(HEADS)))
+    lists = listed_in.groupBy("key").agg(
+        F.min(F.col("doc_id").bitwiseXOR(number)).alias("_next"), F.min("doc_id").alias("_first"),
+        F.max("doc_id").alias("_last")).where(F.col("_first") < F.col("_last")) \
+        .select("key", F.col("_next").bitwiseXOR(number).alias("head"))
     entries = save_step(listed_in.join(lists, "key"), "shingle_entries")
 
-    # First round: everyone against the first of each list.
-    sizes = heads.select(F.col("doc_id").alias("dst"), F.col("n").alias("m"))
-    stars = entries.where(F.col("doc_id") != F.col("first")).groupBy(
-        F.col("doc_id").alias("src"), F.col("first").alias("dst"), "n").agg(F.count(F.lit(1)).alias("common"))
-    # Lists with a smaller first document are not counted for the pair, so this asks for a share only.
-    likely = stars.where(20 * F.col("common") >= F.col("n")).join(sizes, "dst").where(_sizes_fit(F.col("n"), F.col("m")))
-    links = save_step(_similar(texts, save_step(likely.select("src", "dst"), "similar_candidates"))
+    # First round: everyone against the heads of its lists. Documents with few shared lists, which
+    # have a passage in common at most, are left to the second round.
+    likely = entries.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("_shared")) \
+        .where(10 * F.col("_shared") >= F.col("n")).select("doc_id", F.col("n").alias("m"))
+    stars = entries.where(F.col("doc_id") != F.col("head")).select("doc_id", "n", "head").distinct() \
+        .join(likely.select("doc_id"), "doc_id").join(likely.withColumnRenamed("doc_id", "head"), "head") \
+        .where(_sizes_fit(F.col("n"), F.col("m"))).select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
+    links = save_step(_similar(texts, save_step(stars, "similar_candidates"))
                       .unionByName(_subset_links(heads)), "similar_links")
     groups = _components(links)
 
