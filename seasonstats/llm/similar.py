@@ -15,7 +15,7 @@ come last and are hardly ever listed.
 
 Only groups are asked for, so pairs inside a group are not all looked for.
 Equal sets are one from the start. In a first round every document of a list is
-compared with the list's head alone, which joins large groups in linear work. A second round compares the documents of a list that are still in
+compared with the list's heads alone, which joins large groups in linear work. A second round compares the documents of a list that are still in
 different groups, which makes the result complete.
 """
 
@@ -120,7 +120,7 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
     """One row per document with what the joins need of its set.
 
     ``n`` is its size, ``a`` and ``b`` fingerprint it. ``keys`` are the lists it
-    enters and ``last`` the last of them in the order of all shingles. ``low`` and
+    enters, ``last`` the last of them in the order of all shingles, and ``often`` counts its frequent shingles. ``low`` and
     ``high`` are its subsets for partners of at least and at most its own size.
     """
     known = np.sort(frequent)
@@ -153,7 +153,7 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
             near = partners(n) if 0 < n <= small else range(0)
             rows.append((row.doc_id, n, int(mix(found).sum(dtype=np.uint64).view(np.int64)),
                          int(np.bitwise_xor.reduce(mix(found + np.uint64(1))).view(np.int64)) if n else 0,
-                         int(keys[-1]) if len(keys) else 0, keys,
+                         int(keys[-1]) if len(keys) else 0, int(np.isin(found, known).sum()), keys,
                          subsets(found, range(n, min(near.stop, small + 1))) if near else [],
                          subsets(found, range(near.start, n + 1)) if near else []))
             if len(rows) == 2000:
@@ -163,10 +163,11 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
             yield table(rows)
 
     def table(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "last", "keys", "low", "high"]).astype(
+        return pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "last", "often", "keys", "low", "high"]).astype(
             {"doc_id": "Int64"})
 
-    return texts.mapInPandas(run, "doc_id long, n long, a long, b long, last long, keys array<long>, "
+    return texts.mapInPandas(run, "doc_id long, n long, a long, b long, last long, often long, "
+                                  "keys array<long>, "
                                   "low array<long>, high array<long>")
 
 
@@ -227,21 +228,23 @@ def find_groups(docs: DataFrame) -> DataFrame:
     # Equal sets: the smallest doc_id stands for all of them.
     equal = save_step(sets.groupBy("n", "a", "b").agg(F.min("doc_id").alias("head")), "equal_sets")
     heads = sets.join(equal.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-    listed_in = heads.select("doc_id", "n", "last", F.explode("keys").alias("key"))
-    # A list's head is the document next to a number that depends on the list (by exclusive or),
-    # so that the lists of one large group have different heads.
+    listed_in = heads.select("doc_id", "n", "last", "often", F.explode("keys").alias("key"))
+    # A list has two heads. One has the most frequent shingles: in a large group of altered copies
+    # that is the one nearest to the original, and to most others. The other is next to a number
+    # that depends on the list (by exclusive or), so the lists of one group do not all share it.
     number = F.xxhash64(F.pmod("key", F.lit(HEADS)))
     lists = listed_in.groupBy("key").agg(
-        F.min(F.col("doc_id").bitwiseXOR(number)).alias("_next"), F.min("doc_id").alias("_first"),
-        F.max("doc_id").alias("_last")).where(F.col("_first") < F.col("_last")) \
-        .select("key", F.col("_next").bitwiseXOR(number).alias("head"))
-    entries = save_step(listed_in.join(lists, "key"), "shingle_entries")
+        F.min(F.col("doc_id").bitwiseXOR(number)).alias("_next"), F.max_by("doc_id", "often").alias("_centre"),
+        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(F.col("_first") < F.col("_last")) \
+        .select("key", F.array("_centre", F.col("_next").bitwiseXOR(number)).alias("heads"))
+    entries = save_step(listed_in.drop("often").join(lists, "key"), "shingle_entries")
 
     # First round: everyone against the heads of its lists. Documents with few shared lists, which
     # have a passage in common at most, are left to the second round.
     likely = entries.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("_shared")) \
         .where(10 * F.col("_shared") >= F.col("n")).select("doc_id", F.col("n").alias("m"))
-    stars = entries.where(F.col("doc_id") != F.col("head")).select("doc_id", "n", "head").distinct() \
+    stars = entries.select("doc_id", "n", F.explode("heads").alias("head")) \
+        .where(F.col("doc_id") != F.col("head")).distinct() \
         .join(likely.select("doc_id"), "doc_id").join(likely.withColumnRenamed("doc_id", "head"), "head") \
         .where(_sizes_fit(F.col("n"), F.col("m"))).select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
     links = save_step(_similar(texts, save_step(stars, "similar_candidates"))
