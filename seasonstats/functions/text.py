@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fold(value: str | None) -> str | None:
+def fold_name(value: str | None) -> str | None:
+    """Trim spaces, lower-case, decompose and drop combining marks."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFD", value.strip(" ").lower())
@@ -19,17 +20,19 @@ def _fold(value: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _fold_names(names: pd.Series) -> pd.Series:
-    return names.map(_fold, na_action="ignore")
+    return names.map(fold_name, na_action="ignore")
 
 
 def normalize_name(col: str | Column) -> Column:
     """Fold a name for matching: trim spaces, lower-case, decompose, drop combining marks.
 
     ``' Muñez '`` and ``'munez'`` fold alike; letters that do not decompose,
-    such as ``ø``, stay. Spark has no built-in Unicode decomposition, so this
-    runs as a vectorized pandas UDF over Arrow batches.
+    such as ``ø``, stay. Plain ASCII names are folded by Spark's own functions.
+    Spark has no Unicode decomposition, so only the others are folded in Python.
     """
-    return _fold_names(F.col(col) if isinstance(col, str) else col)
+    name = F.col(col) if isinstance(col, str) else col
+    plain = name.rlike(r"^[\x00-\x7F]*\z")
+    return F.when(plain, F.lower(F.trim(name))).otherwise(_fold_names(F.when(~plain, name)))
 
 
 def calendar_date(year: str | Column, month: str | Column, day: str | Column) -> Column:

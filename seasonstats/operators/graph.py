@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seasonstats.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ).where(F.col("src") != F.col("dst")).distinct(), "components_edges")
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
                          "components_labels")
-    for _ in range(max_rounds):
+    while True:
         pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType)
             .alias("old"))
@@ -43,8 +43,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component"), "component_size")

@@ -44,7 +44,10 @@ def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
                     *[(F.max(f) - F.min(f)).alias(f"span_{i}") for i, f in enumerate(grid_features)],
                     *[F.percentile_approx(f, [0.25, 0.75], 1000).alias(f"iqr_{i}")
                       for i, f in enumerate(grid_features)]).first()
-    n = max(int(stats["n"]), 1)
+    n = int(stats["n"])
+    if n == 0:
+        return pts.select("id", F.lit(0).alias("neighbor_rank"), F.col("id").alias("neighbor"),
+                          F.lit(0.0).alias("distance"))
     spans = [max(stats[f"span_{i}"] or 0.0, 1e-9) for i in range(dims)]
     if width is None:
         iqr = [max(stats[f"iqr_{i}"][1] - stats[f"iqr_{i}"][0], 1e-9) for i in range(dims)]

@@ -1,53 +1,22 @@
-"""Bounded-memory summaries that Spark lacks as built-ins."""
+"""Bounded-memory summaries."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for value, n in batch[column].value_counts(dropna=True).items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: n - cut for v, n in counters.items() if n > cut}
-        rows = {"value": list(counters), "n": list(counters.values())}
-        out = pd.DataFrame(rows, columns=["value", "n"])
-        out["total"] = 0
-        yield pd.concat([out, pd.DataFrame({"value": [None], "n": [0], "total": [total]})],
-                        ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, report_share: float, error_share: float,
-                  value_type: str = "string") -> DataFrame:
-    """Values whose share of rows may exceed ``report_share``, with estimated counts.
-
-    One pass: every partition keeps a Misra-Gries summary of at most
-    ``k = ceil(1 / error_share)`` counters (Arrow batches merged into it, so
-    memory stays bounded whatever the partition size), and the tiny
-    summaries are summed. Each estimate undercounts by at most
-    ``error_share * N``, so every value above ``report_share + error_share``
-    of the rows is reported, no value below ``report_share`` is, and each
-    estimate is within ``error_share * N`` of the exact count.
+def heavy_hitters(df: DataFrame, column: str, report_share: float, error_share: float) -> DataFrame:
+    """Values with at least ``report_share`` of the rows, with estimated counts: ``value, approx_rows``.
 
-    Returns ``value, approx_rows``.
+    One pass with Spark's frequent-items sketch. It tracks so many values that
+    an estimate is off by at most ``error_share`` of the rows, whatever the
+    number of distinct values. Nulls are counted as rows but not reported.
     """
-    k = int(-(-1 // error_share))
-    schema = f"value {value_type}, n long, total long"
-    summaries = df.select(F.col(column)).mapInPandas(_misra_gries(column, k), schema)
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("n"), F.sum("total").alias("t"))
-    everything = Window.partitionBy()
-    with_total = merged.withColumn("rows_total", F.sum("t").over(everything))
-    keep = F.col("value").isNotNull() & (F.col("n") >= report_share * F.col("rows_total"))
-    return with_total.where(keep).select("value", F.col("n").alias("approx_rows"))
+    tracked = int(-(-5 // error_share))
+    most = int(-(-1 // report_share))
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {most + 1}, {tracked})").alias("_top"),
+                 F.count(F.lit(1)).alias("_rows"))
+    return top.select("_rows", F.explode("_top").alias("_t")).where(
+        F.col("_t.item").isNotNull() & (F.col("_t.count") >= report_share * F.col("_rows"))).select(
+        F.col("_t.item").alias("value"), F.col("_t.count").alias("approx_rows"))

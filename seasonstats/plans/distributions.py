@@ -20,6 +20,7 @@ from seasonstats.operators.sketches import heavy_hitters
 from seasonstats.plans.seasons import (
     SEASON_TOTALS_SQL, clean_stints, keyed_seasons, season_totals,
 )
+from seasonstats.session import materialize
 from seasonstats.sources.tables import read_source
 
 # ---------------------------------------------------------------------------
@@ -155,7 +156,8 @@ def _fit_beta_binomial(hist: pd.DataFrame):
         if hi_t - lo_t < 1e-6:
             break
     t = 0.5 * (lo_t + hi_t)
-    if t > math.log(1e9) - 0.5:
+    # A maximum at either end of the range is none: the likelihood still rises there.
+    if not math.log(1e-3) + 0.5 < t < math.log(1e9) - 0.5:
         return None
     s = math.exp(t)
     m, _ = best_mean(s)
@@ -180,9 +182,11 @@ def empirical_bayes(totals: DataFrame, min_rows: int = 20) -> DataFrame:
     by the number of players. The fitted parameters (one row per season)
     join back to every season row.
     """
-    rows = totals.where((F.col("ab") >= 1) & (F.col("hits") >= 0) & (F.col("hits") <= F.col("ab")))
+    rows = materialize(totals.select("playerid", "yearid", "hits", "ab").where(
+        (F.col("ab") >= 1) & (F.col("hits") >= 0) & (F.col("hits") <= F.col("ab"))), "season_hits")
     hist = rows.groupBy("yearid", "ab", "hits").agg(F.count(F.lit(1)).alias("c"))
     fits = hist.groupBy("yearid").applyInPandas(_fit_year, _FIT_SCHEMA)
+    fits = materialize(fits, "season_priors")
     j = rows.select("playerid", "yearid", "hits", "ab").join(fits, "yearid")
     shrunk = (F.when(F.col("rows") < min_rows, F.lit(None).cast("double"))
               .when(F.col("alpha").isNull(), F.col("pooled"))

@@ -151,7 +151,9 @@ _MANIFEST_SCHEMA = "run_id bigint, path string, table_path string"
 def _read_manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{state_dir}/manifest")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -188,7 +190,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, state_dir: str) -> str
     if previous is not None:
         accepted = read_table(spark, previous, SEASON_SCHEMA).select(*STINT_COLUMNS).unionByName(
             accepted)
-    run_id = 0 if manifest is None else (manifest.agg(F.max("run_id")).first()[0] + 1)
+    run_id = 0 if manifest is None else manifest.agg(F.coalesce(F.max("run_id") + 1, F.lit(0))).first()[0]
     table = f"{state_dir}/tables/run-{run_id}-{uuid.uuid4().hex}"
     write_table(latest_by_key(accepted), table)
     entries = new_paths.select(F.lit(run_id).cast("bigint").alias("run_id"), "path",
@@ -236,11 +238,14 @@ def run_nightly_season_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files, then rerun with nothing new; the table is unchanged."""
+    """Load the files in three runs, each after a further part of them has been delivered."""
     state = new_location(spark, "incremental_load")
     lines = _lines(spark, data_dir)
-    load_new_files(spark, lines, state)
-    table = load_new_files(spark, lines, state)
+    delivery = F.pmod(F.xxhash64("path"), F.lit(3))
+    for latest in range(3):
+        table = load_new_files(spark, lines.where(delivery <= latest), state)
+    if table is None:
+        return spark.createDataFrame([], STINT_SCHEMA)
     return read_table(spark, table, STINT_SCHEMA)
 
 

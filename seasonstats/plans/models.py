@@ -92,14 +92,17 @@ def season_history(totals: DataFrame, people: DataFrame) -> DataFrame:
     return rows
 
 
-MODEL_FEATURES = ["batting_avg", "prev_avg_f", "career_avg_f", "log_ab", "age_f", "age_sq"]
+#: Stands in for the average of a player who has none in any season.
+TYPICAL_AVG = 0.25
+MODEL_FEATURES = ["current_avg_f", "prev_avg_f", "career_avg_f", "log_ab", "age_f", "age_sq"]
 
 
 def with_model_features(history: DataFrame) -> DataFrame:
     return history.select(
         "*",
-        F.coalesce("prev_avg", "batting_avg").alias("prev_avg_f"),
-        F.coalesce("career_avg", "batting_avg").alias("career_avg_f"),
+        F.coalesce("batting_avg", "prev_avg", "career_avg", F.lit(TYPICAL_AVG)).alias("current_avg_f"),
+        F.coalesce("prev_avg", "batting_avg", "career_avg", F.lit(TYPICAL_AVG)).alias("prev_avg_f"),
+        F.coalesce("career_avg", "batting_avg", "prev_avg", F.lit(TYPICAL_AVG)).alias("career_avg_f"),
         F.log1p(F.greatest(F.coalesce(F.col("ab"), F.lit(0)), F.lit(0))).alias("log_ab"),
         F.coalesce(F.col("age").cast("double"), F.lit(28.0)).alias("age_f"),
         ((F.coalesce(F.col("age").cast("double"), F.lit(28.0)) - 28.0) ** 2).alias("age_sq"),
@@ -122,9 +125,11 @@ def fit_next_season_model(pairs: DataFrame, reg: float = 0.01):
 
 
 def score_latest(model, history: DataFrame) -> DataFrame:
-    """Predicted next-season average for every player's latest season with an average."""
-    latest = with_model_features(history).where(
-        (F.col("yearid") == F.col("last_year")) & F.col("batting_avg").isNotNull())
+    """Predicted next-season average for every player's latest season.
+
+    Without an average that season, the player's earlier ones stand in for it.
+    """
+    latest = with_model_features(history).where(F.col("yearid") == F.col("last_year"))
     return model.transform(latest).select(
         "playerid", "yearid", "ab", "batting_avg", F.col("prediction").alias("predicted_next_avg"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.text import (
-    calendar_date, issue_list, normalize_name, whole_years_between,
+    calendar_date, fold_name, issue_list, normalize_name, whole_years_between,
 )
 from seasonstats.operators.keyed import greatest_per_key
 from seasonstats.plans.seasons import clean_stints
@@ -86,9 +86,9 @@ def canonical_ids(people: DataFrame) -> DataFrame:
 
 def name_search(people: DataFrame, text: str) -> DataFrame:
     """Players whose folded last name starts with the folded search text."""
-    folded = normalize_name(F.lit(text))
+    folded = fold_name(text)
     return with_name_keys(people).where(
-        F.col("nl").isNotNull() & F.startswith(F.col("nl"), folded)
+        F.col("nl").isNotNull() & F.col("nl").startswith(folded)
     ).select("playerid", "namefirst", "namelast", "birthyear")
 
 
@@ -107,10 +107,10 @@ def measures(people: DataFrame) -> DataFrame:
     gives NULL. Weights outside 100 to 400 pounds give NULL.
     """
     t = F.trim(F.col("height"))
-    feet = F.regexp_extract(t, r"^([0-9]+)-([0-9]+)$", 1)
-    inches = F.regexp_extract(t, r"^([0-9]+)-([0-9]+)$", 2)
-    height_in = (F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.cast("double"))
-                 .when(t.rlike(r"^[0-9]+-[0-9]+$"),
+    feet = F.regexp_extract(t, r"^([0-9]+)-([0-9]+)\z", 1)
+    inches = F.regexp_extract(t, r"^([0-9]+)-([0-9]+)\z", 2)
+    height_in = (F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?\z"), t.cast("double"))
+                 .when(t.rlike(r"^[0-9]+-[0-9]+\z"),
                        12 * feet.cast("double") + inches.cast("double")))
     weight_lb = F.when(F.col("weight").between(100, 400), F.col("weight"))
     return people.select(
@@ -131,7 +131,7 @@ def validation_issues(people: DataFrame) -> DataFrame:
         ("debut_after_finalgame", F.col("debut") > F.col("finalgame")),
         ("debut_before_age_14", (F.year("debut") - y) < 14),
         ("weight_out_of_range", (F.col("weight") < 100) | (F.col("weight") > 400)),
-        ("height_not_inches", ~F.col("height").rlike(r"^[0-9]+$")),
+        ("height_not_inches", ~F.col("height").rlike(r"^[0-9]+\z")),
         ("bad_hand", (F.col("bats").isNotNull() & ~F.col("bats").isin("R", "L", "B"))
          | (F.col("throws").isNotNull() & ~F.col("throws").isin("R", "L"))),
     ]
@@ -162,7 +162,8 @@ def run_duplicate_people_candidates(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_canonical_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical_ids(keyed_people(spark, data_dir))
+    """The id mapping, written as a table and read back."""
+    return materialize(canonical_ids(keyed_people(spark, data_dir)), "canonical_player_ids")
 
 
 def run_player_name_search(spark: SparkSession, data_dir: str, text: str = " BÁR") -> DataFrame:

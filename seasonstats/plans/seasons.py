@@ -18,7 +18,7 @@ from seasonstats.schemas import (
     COUNT_COLUMNS, RATE_COLUMNS, SACRIFICE_FLY_ERA, SEASON_KEY, SEASON_SCHEMA,
     STINT_COLUMNS, STINT_KEY,
 )
-from seasonstats.session import new_location
+from seasonstats.session import materialize, new_location
 from seasonstats.sources.tables import read_source, read_table, write_table
 
 # ---------------------------------------------------------------------------
@@ -146,10 +146,12 @@ def with_all_rates(filled: DataFrame) -> DataFrame:
     """Fill ops and league-relative ops_plus on top of the analytics rates.
 
     ``ops_plus = 100 * (obp / lg_obp + slg / lg_slg - 1)``, NULL when a part is
-    NULL or a league figure is 0. The league table has one row per season and
-    league, so AQE broadcasts it once its runtime size is known.
+    NULL or a league figure is 0. Both sides are written first: the seasons are
+    then computed once, and the league table, with one row per season and
+    league, has a known size, so Spark broadcasts it while it is small.
     """
-    lg = league_baselines(filled)
+    filled = materialize(filled, "filled_seasons")
+    lg = materialize(league_baselines(filled), "league_baselines")
     joined = filled.join(lg, on=["yearid", "lgid"], how="left")
     ops_plus = 100 * (F.try_divide(F.col("obp"), F.col("lg_obp"))
                       + F.try_divide(F.col("slg"), F.col("lg_slg")) - 1)
@@ -193,12 +195,13 @@ def totals_with_ops_plus(stints: DataFrame) -> DataFrame:
     """
     totals = season_totals(stints)
     league = latest_by_key(stints).select("playerid", "yearid", "lgid")
-    rows = totals.join(league, SEASON_KEY, "left")
+    rows = materialize(totals.join(league, SEASON_KEY, "left"), "season_totals")
     era = F.col("yearid") >= SACRIFICE_FLY_ERA
     den = (F.col("ab") + F.col("bb") + F.col("hbp") + F.when(era, F.col("sf")).otherwise(F.lit(0)))
     lg = rows.where(F.col("obp").isNotNull() & F.col("slg").isNotNull()).groupBy("yearid", "lgid").agg(
         F.try_divide(F.sum(M.obp_numerator()), F.sum(den)).cast("double").alias("lg_obp"),
         F.try_divide(F.sum(M.total_bases()), F.sum("ab")).cast("double").alias("lg_slg"))
+    lg = materialize(lg, "league_baselines")
     ops_plus = 100 * (F.try_divide(F.col("obp"), F.col("lg_obp"))
                       + F.try_divide(F.col("slg"), F.col("lg_slg")) - 1)
     return rows.join(lg, ["yearid", "lgid"], "left").select(
@@ -281,10 +284,10 @@ def run_refresh_batting_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_batting_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = report_lines(keyed_seasons(spark, data_dir))
-    out = new_location(spark, "batting_report")
-    write_table(lines, out)
-    return spark.read.parquet(out)
+    """The report's lines, also written as a folder of text files."""
+    lines = materialize(report_lines(keyed_seasons(spark, data_dir)), "batting_report_lines")
+    lines.select("line").write.text(new_location(spark, "batting_report"))
+    return lines
 
 
 def run_batting_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def write_delimited(lines: DataFrame, path: str, header: str = EXPORT_HEADER) ->
     """
     (lines.select(F.col("line").alias(header)).write.mode("errorifexists")
      .option("header", "true").option("sep", "\u0001").option("quote", "")
-     .option("escape", "").csv(path))
+     .option("escape", "").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
@@ -66,8 +67,12 @@ def roundtrip(spark: SparkSession, seasons: DataFrame, name: str = "season_round
 
 
 def export_partitioned(seasons: DataFrame, path: str) -> str:
-    """Write all seasons partitioned by yearid: one folder per season."""
-    seasons.select(*STINT_COLUMNS).repartition("yearid").write.partitionBy("yearid").parquet(path)
+    """Write all seasons partitioned by yearid: one folder per season.
+
+    Rows of a season are brought together, but a season too large for one
+    task is split and gives several files.
+    """
+    seasons.select(*STINT_COLUMNS).hint("rebalance", "yearid").write.partitionBy("yearid").parquet(path)
     return path
 
 

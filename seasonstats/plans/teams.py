@@ -100,10 +100,11 @@ def win_batting_correlation(team_batting: DataFrame, teams: DataFrame) -> DataFr
     rows = team_batting.where(F.col("obp").isNotNull()).join(wl, ["teamid", "yearid"]).withColumn(
         "decade", (F.col("yearid") - F.col("yearid") % 10).cast("int"))
     agg = rows.groupBy("decade").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("obp", "win_pct").alias("_r"),
-        F.var_pop("obp").alias("_vo"), F.var_pop("win_pct").alias("_vw"))
-    ok = (F.col("n") >= 3) & (F.col("_vo") > 0) & (F.col("_vw") > 0)
-    return agg.select("decade", "n", F.when(ok, F.col("_r")).alias("correlation"))
+        F.count(F.lit(1)).alias("n"), F.covar_pop("obp", "win_pct").alias("_both"),
+        (F.var_pop("obp") * F.var_pop("win_pct")).alias("_own"))
+    # Spark's corr fails on a constant column under ANSI mode.
+    r = F.try_divide(F.col("_both"), F.sqrt("_own"))
+    return agg.select("decade", "n", F.when(F.col("n") >= 3, r).alias("correlation"))
 
 
 def team_league_check(stints: DataFrame, teams: DataFrame) -> DataFrame:

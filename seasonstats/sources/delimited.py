@@ -22,9 +22,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seasonstats.schemas import COUNT_COLUMNS, PEOPLE_SCHEMA, STINT_COLUMNS
 from seasonstats.session import materialize
@@ -34,9 +33,10 @@ from seasonstats.session import materialize
 # The line is prefixed with a comma so every field match starts at one.
 _FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the very end of a text; $ would also match before a last line end.
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ PEOPLE_LAYOUT = Layout(
 
 def strip_cr(line: str | Column = "line") -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def raw_fields(text: Column) -> Column:
@@ -133,12 +133,6 @@ def _typed(field: Column, type_name: str) -> Column:
     return value
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
-
-
 def _staged_fields(lines: DataFrame, width: int) -> DataFrame:
     """``path, line_no, text, _n`` and the first ``width`` unquoted fields ``_f0..``.
 
@@ -169,11 +163,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` is NULL for an accepted line. ``lines`` must already exclude
     headers. Typed fields are NULL on rejected lines. The work runs in
     stages (split, fields, verdict, types) so that the split and the verdict
-    are each computed once per line, and an input with fewer partitions than
-    the cluster has cores is spread out first.
+    are each computed once per line.
     """
     n = len(layout.columns)
-    judged = _staged_fields(_spread(lines), n).withColumn("reason", _verdict(layout))
+    judged = _staged_fields(lines, n).withColumn("reason", _verdict(layout))
     ok = F.col("reason").isNull()
     typed = [F.when(ok, _typed(F.col(f"_f{i}"), t)).alias(c)
              for i, (c, t) in enumerate(zip(layout.columns, layout.types))]
@@ -188,7 +181,7 @@ def judge_lines(lines: DataFrame, layouts: list[Layout], fallback: Layout | None
     of every file is left out. The split runs once per line whatever the
     number of layouts.
     """
-    body = _spread(lines).where(F.col("line_no") != 1)
+    body = lines.where(F.col("line_no") != 1)
     staged = _staged_fields(body, max(len(x.columns) for x in layouts))
     kind = None
     reason = None
@@ -212,9 +205,8 @@ def keep_where(df: DataFrame, condition: Column, columns: list[Column | str]) ->
     """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
 
     Written as an explode of a zero- or one-element array rather than a
-    filter: Spark pushes filters down through projections and repartitions,
-    which would evaluate the line verdict twice, and before the lines are
-    spread over the cluster. A generator is a barrier to that pushdown.
+    filter: Spark pushes filters down through projections, which would
+    evaluate the line verdict twice. A generator is a barrier to that pushdown.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     one = F.filter(F.array(F.struct(*cols)), lambda _: condition)
@@ -238,40 +230,27 @@ def header_style(first_line: Column) -> Column:
             .when(h.startswith("player_id"), F.lit("snake")).otherwise(F.lit("other")))
 
 
-def read_positional_csv(spark: SparkSession, path: str, layout: Layout, sep: str = ",",
-                        header: bool = True) -> DataFrame:
-    """Load delimited files from storage by field position, with the same checks.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of delivered text files: ``path, line_no, line``, blank ones included.
+
+    Large files are read in parts by several tasks. A line's number is its
+    place in its part plus the lines of the parts before it, so no task has
+    to see a whole file.
+    """
+    parts = materialize(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_part"),
+            F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")), "delivered_lines")
+    sizes = parts.groupBy("path", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("path").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("path", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return parts.join(starts, ["path", "_part"]).select(
+        "path", (F.col("_at") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line")
+
 
-    Spark's CSV reader binds every field as text under the layout's column
-    names (header names are ignored), marks lines with the wrong number of
-    fields as corrupt, and keeps empty fields as empty text so they can be
-    told apart from missing ones. The type rules then run on the text. The
-    parsed frame is written to the shared folder before anyone selects from
-    it: with column pruning the reader would otherwise skip the
-    corrupt-record check for columns nobody reads.
+def read_positional_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Load delivered files from storage by field position; the result is that of ``parse_lines``.
 
-    Returns ``path, text, reason`` plus the typed columns, like ``parse_lines``
-    (without line numbers, which the CSV reader does not expose).
+    Line 1 of every file is a header. Blank lines are kept and rejected.
     """
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in layout.columns]
-                               + [T.StructField("_corrupt", T.StringType())])
-    raw = (spark.read.schema(text_schema)
-           .option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-           .option("nullValue", "\u0000").option("emptyValue", "")
-           .csv(path)
-           .withColumn("path", F.col("_metadata.file_path")))
-    raw = materialize(raw, "positional_csv")
-    fields = [F.coalesce(F.col(c), F.lit("")) for c in layout.columns]
-    empty_key = F.greatest(*[(fields[i] == "") for i in layout.key_positions]) \
-        if len(layout.key_positions) > 1 else (fields[layout.key_positions[0]] == "")
-    bad = [~((fields[i] == "") | _valid(fields[i], t))
-           for i, t in enumerate(layout.types) if t != "string"]
-    reason = (F.when(F.col("_corrupt").isNotNull(), F.lit("field_count"))
-              .when(empty_key, F.lit("empty_key"))
-              .when(F.greatest(*bad), F.lit("bad_value")))
-    ok = reason.isNull()
-    typed = [F.when(ok, _typed(fields[i], t)).alias(c)
-             for i, (c, t) in enumerate(zip(layout.columns, layout.types))]
-    text = F.coalesce(F.col("_corrupt"), F.concat_ws(sep, *fields))
-    return raw.select("path", text.alias("text"), reason.alias("reason"), *typed)
+    return parse_lines(read_lines(spark, path).where(F.col("line_no") != 1), layout)

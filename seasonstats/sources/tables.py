@@ -34,18 +34,22 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(source_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def read_table(spark: SparkSession, path: str | None = None, schema: T.StructType | None = None,
                fmt: str = "parquet", **options: str) -> DataFrame:
-    """Lazily scan a stored table in any Spark data source format."""
+    """Lazily scan a stored table in any Spark data source format.
+
+    ``path`` may be left out for sources that their options name, such as a
+    database table; a catalog table is read with ``spark.table``.
+    """
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
+def write_table(df: DataFrame, path: str | None = None, fmt: str = "parquet",
                 partition_by: list[str] | None = None, mode: str = "errorifexists",
-                **options: str) -> str:
+                **options: str) -> str | None:
     """Write ``df`` to ``path``; refuses an existing folder unless ``mode`` says so.
 
     Files are written in parallel by every task of the final stage; nothing

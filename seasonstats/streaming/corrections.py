@@ -24,7 +24,7 @@ from seasonstats.schemas import (
     CSV_LINES_SCHEMA, REVISION_COLUMNS, REVISION_SCHEMA, SEASON_KEY, STINT_COLUMNS, STINT_KEY,
     STINT_SCHEMA,
 )
-from seasonstats.session import new_location
+from seasonstats.session import materialize, new_location
 from seasonstats.sources.delimited import (
     BATTING_LAYOUT, accepted_rows, data_lines, parse_lines, rejected_rows,
 )
@@ -108,10 +108,13 @@ def start_apply_revisions(spark: SparkSession, base_stints: DataFrame, correctio
         if keep_rates:
             touched = rows.select(*SEASON_KEY).distinct()
             stints = spark.read.schema(_VERSIONED).parquet(out["stints"])
-            fresh = _season_rates(stints.join(touched, SEASON_KEY, "left_semi"))
-            old = spark.read.parquet(paths["rates"]).join(touched, SEASON_KEY, "left_anti")
             out["rates"] = log.new_path("rates", batch_id)
-            old.unionByName(fresh).write.parquet(out["rates"])
+            if "rates" in paths:
+                fresh = _season_rates(stints.join(touched, SEASON_KEY, "left_semi"))
+                old = spark.read.parquet(paths["rates"]).join(touched, SEASON_KEY, "left_anti")
+                old.unionByName(fresh).write.parquet(out["rates"])
+            else:  # rates were not kept so far
+                _season_rates(stints).write.parquet(out["rates"])
         log.commit(batch_id, out)
 
     return _start(corrections.select(*REVISION_COLUMNS), f"{state_dir}/_checkpoint",
@@ -148,7 +151,7 @@ def start_csv_ingest(spark: SparkSession, lines: DataFrame, state_dir: str,
         latest = log.latest()
         if latest is not None and batch_id <= latest[0]:
             return
-        parsed = parse_lines(data_lines(batch, BATTING_LAYOUT), BATTING_LAYOUT).persist()
+        parsed = materialize(parse_lines(data_lines(batch, BATTING_LAYOUT), BATTING_LAYOUT), "streamed_lines")
         accepted = accepted_rows(parsed, BATTING_LAYOUT)
         if latest is not None:
             accepted = spark.read.schema(STINT_SCHEMA).parquet(latest[1]["seasons"]).unionByName(
@@ -157,7 +160,6 @@ def start_csv_ingest(spark: SparkSession, lines: DataFrame, state_dir: str,
                "quarantine": log.new_path("quarantine", batch_id)}
         latest_by_key(accepted).write.parquet(out["seasons"])
         rejected_rows(parsed, BATTING_LAYOUT).write.parquet(out["quarantine"])
-        parsed.unpersist()
         log.commit(batch_id, out)
 
     return _start(lines.select("path", "line_no", "line"), f"{state_dir}/_checkpoint",

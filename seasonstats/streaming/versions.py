@@ -30,7 +30,9 @@ class VersionLog:
     def _log(self):
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest(self) -> tuple[int, dict[str, str]] | None:
