@@ -80,8 +80,9 @@ def _count_terms(sample: DataFrame, terms_of) -> DataFrame:
             for text, toxic in zip(batch["folded"], batch["toxic"]):
                 counts[toxic].update(terms_of(text))
             for label, own in enumerate(counts):
-                yield pd.DataFrame({"term": list(own), "toxic": [n * label for n in own.values()],
-                                    "clean": [n * (1 - label) for n in own.values()]})
+                if own:
+                    yield pd.DataFrame({"term": list(own), "toxic": [n * label for n in own.values()],
+                                        "clean": [n * (1 - label) for n in own.values()]})
     return sample.mapInPandas(run, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
