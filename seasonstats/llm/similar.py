@@ -126,14 +126,15 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
     known = np.sort(frequent)
     place = np.argsort(frequent, kind="stable")
 
-    def ordered(found: np.ndarray) -> np.ndarray:
-        """Shingles as numbers in list order: others by hash, then the frequent ones."""
+    def ordered(found: np.ndarray) -> tuple[np.ndarray, int]:
+        """Shingles as numbers in list order, others by hash, then the frequent ones; and how many these are."""
         keys = found >> np.uint64(2)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-            often = known[at] == found
-            keys[often] = np.uint64(1 << 62) + place[at[often]].astype(np.uint64)
-        return np.sort(keys).view(np.int64)
+        if not len(known):
+            return np.sort(keys).view(np.int64), 0
+        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+        often = known[at] == found
+        keys[often] = np.uint64(1 << 62) + place[at[often]].astype(np.uint64)
+        return np.sort(keys).view(np.int64), int(often.sum())
 
     def subsets(found: np.ndarray, sizes: range) -> list[int]:
         s, out = len(found), []
@@ -149,11 +150,12 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
             found = shingles(words)
             n = len(found)
             # A set takes part in the lists if it or a possible partner is large.
-            keys = ordered(found)[:listed(n)] if n and 4 * n // 3 > small else np.zeros(0, dtype=np.int64)
+            keys, often = ordered(found)
+            keys = keys[:listed(n) if n and 4 * n // 3 > small else 0]
             near = partners(n) if 0 < n <= small else range(0)
             rows.append((row.doc_id, n, int(mix(found).sum(dtype=np.uint64).view(np.int64)),
                          int(np.bitwise_xor.reduce(mix(found + np.uint64(1))).view(np.int64)) if n else 0,
-                         int(keys[-1]) if len(keys) else 0, int(np.isin(found, known).sum()), keys,
+                         int(keys[-1]) if len(keys) else 0, often, keys,
                          subsets(found, range(n, min(near.stop, small + 1))) if near else [],
                          subsets(found, range(near.start, n + 1)) if near else []))
             if len(rows) == 2000:
