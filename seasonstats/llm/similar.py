@@ -15,8 +15,11 @@ come last and are hardly ever listed.
 
 Only groups are asked for, so pairs inside a group are not all looked for.
 Equal sets are one from the start. In a first round every document of a list is
-compared with the list's heads alone, which joins large groups in linear work. A second round compares the documents of a list that are still in
-different groups, which makes the result complete.
+compared with the list's heads alone, which joins large groups in linear work.
+A second round compares the documents of a list that are still in different
+groups, which makes the result complete. Each set has an outline of 512 bits, in
+which every shingle flips one. Two outlines differ in no more bits than the sets
+differ in shingles, so most dissimilar pairs are told apart inside the join.
 """
 
 from __future__ import annotations
@@ -42,6 +45,8 @@ FREQUENT = 1 << 18
 COMPARISON_COST = 8
 #: Different heads that the lists of one large group have in the first round.
 HEADS = 16
+#: Numbers of 64 bits that outline a set.
+OUTLINE = 8
 _COUNTED_AT_ONCE = 4_000_000
 _LOCALLY_FREQUENT = 3
 
@@ -77,6 +82,12 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(words, SHINGLE))
 
 
+def outline(found: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of the set's shingles fall on them, as signed numbers."""
+    odd = np.bincount((mix(found) % np.uint64(64 * OUTLINE)).astype(np.int64), minlength=64 * OUTLINE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
@@ -120,8 +131,9 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
     """One row per document with what the joins need of its set.
 
     ``n`` is its size, ``a`` and ``b`` fingerprint it. ``keys`` are the lists it
-    enters, ``last`` the last of them in the order of all shingles, and ``often`` counts its frequent shingles. ``low`` and
-    ``high`` are its subsets for partners of at least and at most its own size.
+    enters, ``last`` the last of them in the order of all shingles, and ``often``
+    counts its frequent shingles. ``low`` and ``high`` are its subsets for partners
+    of at least and at most its own size. ``bits`` is its outline.
     """
     known = np.sort(frequent)
     place = np.argsort(frequent, kind="stable")
@@ -157,7 +169,7 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
                          int(np.bitwise_xor.reduce(mix(found + np.uint64(1))).view(np.int64)) if n else 0,
                          int(keys[-1]) if len(keys) else 0, often, keys,
                          subsets(found, range(n, min(near.stop, small + 1))) if near else [],
-                         subsets(found, range(near.start, n + 1)) if near else []))
+                         subsets(found, range(near.start, n + 1)) if near else [], outline(found)))
             if len(rows) == 2000:
                 yield table(rows)
                 rows = []
@@ -165,12 +177,11 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
             yield table(rows)
 
     def table(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "last", "often", "keys", "low", "high"]).astype(
-            {"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "last", "often", "keys", "low", "high",
+                                           "bits"]).astype({"doc_id": "Int64"})
 
     return texts.mapInPandas(run, "doc_id long, n long, a long, b long, last long, often long, "
-                                  "keys array<long>, "
-                                  "low array<long>, high array<long>")
+                                  "keys array<long>, low array<long>, high array<long>, bits array<long>")
 
 
 def _subset_links(sets: DataFrame) -> DataFrame:
@@ -215,6 +226,12 @@ def _sizes_fit(n: Column, m: Column) -> Column:
     return (4 * n >= 3 * m) & (4 * m >= 3 * n)
 
 
+def _outlines_fit(n: Column, m: Column, bits: Column, other_bits: Column) -> Column:
+    """Whether the outlines allow a similarity of 3/4: similar sets differ in a seventh of their elements at most."""
+    differing = sum(F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(OUTLINE))
+    return 7 * differing <= n + m
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
 
@@ -240,15 +257,20 @@ def find_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(F.col("_first") < F.col("_last")) \
         .select("key", F.array("_centre", F.col("_next").bitwiseXOR(number)).alias("heads"))
     entries = save_step(listed_in.drop("often").join(lists, "key"), "shingle_entries")
+    outlines = heads.select("doc_id", "bits")
 
     # First round: everyone against the heads of its lists. Documents with few shared lists, which
     # have a passage in common at most, are left to the second round.
     likely = entries.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("_shared")) \
-        .where(10 * F.col("_shared") >= F.col("n")).select("doc_id", F.col("n").alias("m"))
+        .where(10 * F.col("_shared") >= F.col("n")).join(outlines, "doc_id") \
+        .select("doc_id", F.col("n").alias("m"), F.col("bits").alias("other_bits"))
     stars = entries.select("doc_id", "n", F.explode("heads").alias("head")) \
         .where(F.col("doc_id") != F.col("head")).distinct() \
-        .join(likely.select("doc_id"), "doc_id").join(likely.withColumnRenamed("doc_id", "head"), "head") \
-        .where(_sizes_fit(F.col("n"), F.col("m"))).select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
+        .join(likely.select("doc_id", F.col("other_bits").alias("bits")), "doc_id") \
+        .join(likely.withColumnRenamed("doc_id", "head"), "head") \
+        .where(_sizes_fit(F.col("n"), F.col("m"))
+               & _outlines_fit(F.col("n"), F.col("m"), F.col("bits"), F.col("other_bits"))) \
+        .select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
     links = save_step(_similar(texts, save_step(stars, "similar_candidates"))
                       .unionByName(_subset_links(heads)), "similar_links")
     groups = _components(links)
@@ -258,10 +280,12 @@ def find_groups(docs: DataFrame) -> DataFrame:
         "key", "doc_id", "n", "last", F.coalesce("component", "doc_id").alias("part")), "placed_entries")
     mixed = placed.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b")) \
         .where(F.col("_a") < F.col("_b")).select("key")
-    left = placed.join(mixed, "key")
+    left = placed.join(mixed, "key").join(outlines, "doc_id")
     right = left.select("key", F.col("doc_id").alias("dst"), F.col("n").alias("m"), F.col("last").alias("other_last"),
-                        F.col("part").alias("other_part"))
-    pairs = left.join(right, "key").where((F.col("part") < F.col("other_part")) & _sizes_fit(F.col("n"), F.col("m"))) \
+                        F.col("part").alias("other_part"), F.col("bits").alias("other_bits"))
+    pairs = left.join(right, "key").where(
+        (F.col("part") < F.col("other_part")) & _sizes_fit(F.col("n"), F.col("m"))
+        & _outlines_fit(F.col("n"), F.col("m"), F.col("bits"), F.col("other_bits"))) \
         .groupBy(F.col("doc_id").alias("src"), "dst", "n", "m", "last", "other_last") \
         .agg(F.count(F.lit(1)).alias("common")).where(_can_reach(F.col("common")))
     rest = save_step(_similar(texts, save_step(pairs.select("src", "dst"), "similar_candidates")), "similar_links")
