@@ -3,10 +3,11 @@
 Every job reads its source with a declared schema, keeps a checkpoint, and
 can be stopped after any micro-batch and restarted: Spark replays the
 unfinished batch from the checkpoint, and the sinks make that replay
-harmless (the file sink's own log, or the committed table versions of
-``VersionLog`` for keyed upserts). Merges are order-independent (the
-greatest row per key wins), so batch sizes and restarts never change the
-result.
+harmless (the file sink's own log, or the committed table parts of
+``VersionLog`` for keyed upserts). A keyed upsert writes the rows of its batch
+alone; readers keep the greatest row per key of all parts, and ``compact``
+joins the parts up now and then. Merges are order-independent, so batch sizes
+and restarts never change the result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from seasonstats.sources.delimited import (
     BATTING_LAYOUT, accepted_rows, data_lines, parse_lines, rejected_rows,
 )
 from seasonstats.sources.tables import read_source, source_path
-from seasonstats.streaming.versions import VersionLog
+from seasonstats.streaming.versions import WHOLE, VersionLog
 
 _VERSIONED = T.StructType([*STINT_SCHEMA.fields, T.StructField("revised_at", T.TimestampType()),
                            T.StructField("revision_id", T.LongType())])
@@ -62,13 +63,18 @@ def _start(stream: DataFrame, checkpoint: str, available_now: bool, **foreach) -
 # ---------------------------------------------------------------------------
 
 
-def _merge_corrections(current: DataFrame, batch: DataFrame) -> DataFrame:
+def _newest_stints(rows: DataFrame) -> DataFrame:
     """Greatest row per stint key by (revised_at, revision_id); base rows have NULL there."""
-    return greatest_per_key(current.unionByName(batch), STINT_KEY, ["revised_at", "revision_id"])
+    return greatest_per_key(rows, STINT_KEY, ["revised_at", "revision_id"])
 
 
-def _season_rates(stints: DataFrame) -> DataFrame:
-    return with_rates(latest_by_key(stints.select(*STINT_COLUMNS))).select(*RATE_TABLE_COLUMNS)
+def _newest_rates(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, SEASON_KEY, ["batch_id"])
+
+
+def _season_rates(stints: DataFrame, batch_id: int) -> DataFrame:
+    rates = with_rates(latest_by_key(stints.select(*STINT_COLUMNS)))
+    return rates.select(*RATE_TABLE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
 def start_apply_revisions(spark: SparkSession, base_stints: DataFrame, corrections: DataFrame,
@@ -76,45 +82,43 @@ def start_apply_revisions(spark: SparkSession, base_stints: DataFrame, correctio
                           available_now: bool = True) -> StreamingQuery:
     """Upsert every micro-batch of corrections into the stored stint table.
 
-    The stored table keeps each row's revised_at and revision_id, so a
+    A batch adds its winning rows to the table's parts, so it writes no more
+    than it brings. Each row keeps its revised_at and revision_id: a
     correction arriving after a later-revised one for the same key never
     overwrites it, and re-delivered rows change nothing. With ``keep_rates``
     the season rate table (highest stint per season, with average,
-    slugging and on-base) is kept current too: only seasons touched by the
-    batch are recomputed, then merged with the untouched rest.
+    slugging and on-base) is kept current too: the seasons touched by the
+    batch are recomputed and added to its parts. Rates switched on later are
+    first computed for all seasons.
     """
     log = VersionLog(spark, state_dir)
     if log.latest() is None:
-        first = {"stints": log.new_path("stints", -1)}
+        first = {"stints" + WHOLE: log.new_path("stints", -1)}
         base = base_stints.select(*STINT_COLUMNS, F.lit(None).cast("timestamp").alias("revised_at"),
                                   F.lit(None).cast("bigint").alias("revision_id"))
-        base.write.parquet(first["stints"])
+        base.write.parquet(first["stints" + WHOLE])
         if keep_rates:
-            first["rates"] = log.new_path("rates", -1)
-            _season_rates(base).write.parquet(first["rates"])
+            first["rates" + WHOLE] = log.new_path("rates", -1)
+            _season_rates(base, -1).write.parquet(first["rates" + WHOLE])
         log.commit(-1, first)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         # Micro-batches commit in order, so a replayed batch is at or below
         # the newest committed id.
-        last_id, paths = log.latest()
+        last_id, last = log.latest()
         if batch_id <= last_id:
             return
-        current = spark.read.schema(_VERSIONED).parquet(paths["stints"])
-        rows = batch.select(*STINT_COLUMNS, "revised_at", "revision_id")
-        merged = _merge_corrections(current, rows)
         out = {"stints": log.new_path("stints", batch_id)}
-        merged.write.parquet(out["stints"])
+        _newest_stints(batch.select(*STINT_COLUMNS, "revised_at", "revision_id")).write.parquet(out["stints"])
         if keep_rates:
-            touched = rows.select(*SEASON_KEY).distinct()
-            stints = spark.read.schema(_VERSIONED).parquet(out["stints"])
-            out["rates"] = log.new_path("rates", batch_id)
-            if "rates" in paths:
-                fresh = _season_rates(stints.join(touched, SEASON_KEY, "left_semi"))
-                old = spark.read.parquet(paths["rates"]).join(touched, SEASON_KEY, "left_anti")
-                old.unionByName(fresh).write.parquet(out["rates"])
-            else:  # rates were not kept so far
-                _season_rates(stints).write.parquet(out["rates"])
+            stints = spark.read.schema(_VERSIONED).parquet(*log.parts("stints"), out["stints"])
+            name = "rates" + WHOLE
+            if {"rates", name} & last.keys():  # otherwise they were not kept up to this batch
+                name = "rates"
+                touched = spark.read.schema(_VERSIONED).parquet(out["stints"]).select(*SEASON_KEY).distinct()
+                stints = stints.join(touched, SEASON_KEY, "left_semi")
+            out[name] = log.new_path("rates", batch_id)
+            _season_rates(_newest_stints(stints), batch_id).write.parquet(out[name])
         log.commit(batch_id, out)
 
     return _start(corrections.select(*REVISION_COLUMNS), f"{state_dir}/_checkpoint",
@@ -122,13 +126,36 @@ def start_apply_revisions(spark: SparkSession, base_stints: DataFrame, correctio
 
 
 def current_stints(spark: SparkSession, state_dir: str) -> DataFrame:
-    _, paths = VersionLog(spark, state_dir).latest()
-    return spark.read.schema(_VERSIONED).parquet(paths["stints"]).select(*STINT_COLUMNS)
+    parts = VersionLog(spark, state_dir).parts("stints")
+    return _newest_stints(spark.read.schema(_VERSIONED).parquet(*parts)).select(*STINT_COLUMNS)
 
 
 def current_rates(spark: SparkSession, state_dir: str) -> DataFrame:
-    _, paths = VersionLog(spark, state_dir).latest()
-    return spark.read.parquet(paths["rates"]).select(*RATE_TABLE_COLUMNS)
+    parts = VersionLog(spark, state_dir).parts("rates")
+    return _newest_rates(spark.read.parquet(*parts)).select(*RATE_TABLE_COLUMNS)
+
+
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Write each stored table of a stream as one part, which readers then use alone.
+
+    Run it beside the stream or between runs, as often as reading many parts
+    costs more than writing the table once. Earlier parts stay where they are
+    for readers that still use them.
+    """
+    log = VersionLog(spark, state_dir)
+    latest = log.latest()
+    if latest is None:
+        return
+    batch_id, last = latest
+    whole = {}
+    for name, newest in (("stints", _newest_stints), ("rates", _newest_rates), ("seasons", latest_by_key)):
+        # A table that the last batch left out is out of date: its next part will be a whole one.
+        parts = log.parts(name) if {name, name + WHOLE} & last.keys() else []
+        if len(parts) > 1:
+            whole[name + WHOLE] = log.new_path(name, batch_id)
+            newest(spark.read.parquet(*parts)).write.parquet(whole[name + WHOLE])
+    if whole:
+        log.commit(batch_id, whole)
 
 
 # ---------------------------------------------------------------------------
@@ -141,9 +168,9 @@ def start_csv_ingest(spark: SparkSession, lines: DataFrame, state_dir: str,
     """Parse batting lines as they arrive; quarantine rejects; upsert accepted rows by season.
 
     The header is line 1 of each file, so each line is judged on its own
-    and any batching gives the same split. Accepted rows merge into the
-    stored season table under the keyed collapse rule (highest stint, then
-    the greatest row), which is order-independent.
+    and any batching gives the same split. Accepted rows join the parts of the
+    stored season table, which are read under the keyed collapse rule (highest
+    stint, then the greatest row), whatever their order.
     """
     log = VersionLog(spark, state_dir)
 
@@ -152,13 +179,9 @@ def start_csv_ingest(spark: SparkSession, lines: DataFrame, state_dir: str,
         if latest is not None and batch_id <= latest[0]:
             return
         parsed = materialize(parse_lines(data_lines(batch, BATTING_LAYOUT), BATTING_LAYOUT), "streamed_lines")
-        accepted = accepted_rows(parsed, BATTING_LAYOUT)
-        if latest is not None:
-            accepted = spark.read.schema(STINT_SCHEMA).parquet(latest[1]["seasons"]).unionByName(
-                accepted)
         out = {"seasons": log.new_path("seasons", batch_id),
                "quarantine": log.new_path("quarantine", batch_id)}
-        latest_by_key(accepted).write.parquet(out["seasons"])
+        latest_by_key(accepted_rows(parsed, BATTING_LAYOUT)).write.parquet(out["seasons"])
         rejected_rows(parsed, BATTING_LAYOUT).write.parquet(out["quarantine"])
         log.commit(batch_id, out)
 
@@ -167,10 +190,10 @@ def start_csv_ingest(spark: SparkSession, lines: DataFrame, state_dir: str,
 
 
 def ingested_seasons(spark: SparkSession, state_dir: str) -> DataFrame:
-    latest = VersionLog(spark, state_dir).latest()
-    if latest is None:
+    parts = VersionLog(spark, state_dir).parts("seasons")
+    if not parts:
         return spark.createDataFrame([], STINT_SCHEMA)
-    return spark.read.schema(STINT_SCHEMA).parquet(latest[1]["seasons"])
+    return latest_by_key(spark.read.schema(STINT_SCHEMA).parquet(*parts))
 
 
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Committed table versions for idempotent micro-batch upserts.
+"""Committed table parts for idempotent micro-batch upserts.
 
 Parquet folders cannot be updated in place, so a streaming upsert writes
-every micro-batch's result to a fresh folder and then appends one row to a
-small commit log. Readers use the newest committed row. A micro-batch that
-is replayed after a restart finds its id already committed and does
-nothing; one that failed before committing left only an unreferenced folder,
-and its replay writes a new one. Nothing is ever overwritten or deleted.
+every micro-batch's own rows to a fresh folder and then appends one row to a
+small commit log. Readers combine the committed parts, back to the last one
+that holds the whole table. A micro-batch that is replayed after a restart
+finds its id already committed and does nothing; one that failed before
+committing left only an unreferenced folder, and its replay writes a new one.
+Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "batch_id bigint, name string, path string"
+#: Follows a table's name in the log where the part holds the whole table.
+WHOLE = ":whole"
 
 
 class VersionLog:
@@ -54,6 +57,17 @@ class VersionLog:
         rows = log.where(F.col("name") == name).orderBy("batch_id").select("path").collect()
         return [r["path"] for r in rows]
 
+    def parts(self, name: str) -> list[str]:
+        """The paths that together hold table ``name``: its newest whole part and all changes since."""
+        log = self._log()
+        if log is None:
+            return []
+        rows = log.where(F.col("name").isin(name, name + WHOLE)).collect()
+        whole = max(((r["batch_id"], r["path"]) for r in rows if r["name"] != name), default=None)
+        changes = sorted((r["batch_id"], r["path"]) for r in rows
+                         if r["name"] == name and (whole is None or r["batch_id"] > whole[0]))
+        return [path for _, path in ([whole] if whole else []) + changes]
+
     def committed(self, batch_id: int) -> bool:
         log = self._log()
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0

@@ -10,6 +10,7 @@ from seasonstats.plans import loads, revisions, seasons
 from seasonstats.schemas import CSV_LINES_SCHEMA, REVISION_SCHEMA, STINT_COLUMNS, STINT_SCHEMA
 from seasonstats.sources.tables import read_source
 from seasonstats.streaming import corrections as C
+from seasonstats.streaming.versions import VersionLog
 
 
 def _rows(df, cols):
@@ -56,6 +57,15 @@ def test_corrections_in_batches_with_restart(spark, medium, medium_revisions, tm
     rates = seasons.with_rates(seasons.latest_by_key(revisions.apply_corrections(base, medium_revisions)))
     assert _rows(C.current_rates(spark, state), C.RATE_TABLE_COLUMNS) == _rows(rates, C.RATE_TABLE_COLUMNS)
 
+    # A batch has stored its own corrections alone.
+    parts = VersionLog(spark, state).parts("stints")
+    assert len(parts) == 5
+    for stored, delivered in zip(parts[1:], staged):
+        assert spark.read.parquet(stored).count() <= spark.read.parquet(delivered).count()
+    C.compact(spark, state)
+    assert len(VersionLog(spark, state).parts("stints")) == len(VersionLog(spark, state).parts("rates")) == 1
+    assert _rows(C.current_rates(spark, state), C.RATE_TABLE_COLUMNS) == _rows(rates, C.RATE_TABLE_COLUMNS)
+
     # Re-running with nothing new changes nothing.
     stream = C.stream_source(spark, source, REVISION_SCHEMA, max_files_per_trigger=1)
     C.start_apply_revisions(spark, base, stream, state).awaitTermination()
@@ -63,8 +73,6 @@ def test_corrections_in_batches_with_restart(spark, medium, medium_revisions, tm
 
 
 def test_replayed_batch_is_skipped(spark, tmp_path):
-    from seasonstats.streaming.versions import VersionLog
-
     log = VersionLog(spark, str(tmp_path / "v"))
     assert log.latest() is None
     p = log.new_path("t", 0)
@@ -91,6 +99,13 @@ def test_later_revised_correction_is_not_overwritten(spark, tmp_path):
     (row,) = C.current_stints(spark, state).collect()
     assert row.games == 9
 
+    # Rates switched on later cover the seasons of earlier batches too.
+    other = (3, *newer[1:3], "p2", *newer[4:])
+    spark.createDataFrame([other], REVISION_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    C.start_apply_revisions(spark, base, C.stream_source(spark, source, REVISION_SCHEMA), state,
+                            keep_rates=True).awaitTermination()
+    assert {r.playerid for r in C.current_rates(spark, state).collect()} == {"p1", "p2"}
+
 
 def test_csv_ingest_in_batches_equals_batch_load(spark, medium, tmp_path):
     lines = read_source(spark, medium, "csv_lines")
