@@ -60,3 +60,8 @@ def issue_list(checks: list[tuple[str, Column]]) -> Column:
     """An array of the names whose check is true, in the order given."""
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return F.filter(flagged, lambda x: x.isNotNull())
+
+
+def full_name(first: str = "namefirst", last: str = "namelast") -> Column:
+    """First and last name, trimmed, with one space between; NULL when either is."""
+    return F.concat(F.trim(F.col(first)), F.lit(" "), F.trim(F.col(last)))

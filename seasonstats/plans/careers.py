@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions import metrics as M
+from seasonstats.functions.text import full_name
 from seasonstats.operators.ranking import top_k_with_ties
 from seasonstats.plans.people import keyed_people
 from seasonstats.plans.seasons import (
@@ -64,10 +65,9 @@ def career_leaders(career: DataFrame, people: DataFrame, k: int = 100) -> DataFr
 
 def player_profiles(people: DataFrame, career: DataFrame) -> DataFrame:
     """One row per known player: biography plus career batting, NULL for non-batters."""
-    full_name = F.concat(F.trim(F.col("namefirst")), F.lit(" "), F.trim(F.col("namelast")))
     c = career.select("playerid", "seasons", "hits", "hr", "batting_avg")
     return people.join(c, "playerid", "left").select(
-        "playerid", full_name.alias("full_name"), "birthyear", "birthcountry", "bats", "throws",
+        "playerid", full_name().alias("full_name"), "birthyear", "birthcountry", "bats", "throws",
         "debut", "finalgame", "seasons", "hits", "hr", "batting_avg")
 
 

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from seasonstats.plans.people import CLEAN_PEOPLE_SQL, clean_people
 from seasonstats.plans.seasons import latest_by_key, with_rates
 from seasonstats.schemas import (
-    PEOPLE_SCHEMA, RATE_COLUMNS, SEASON_SCHEMA, STINT_COLUMNS, STINT_SCHEMA,
+    PEOPLE_SCHEMA, RATE_COLUMNS, REJECTS_SCHEMA, SEASON_SCHEMA, STINT_COLUMNS, STINT_SCHEMA,
 )
 from seasonstats.session import checkpoint_root, materialize, new_location
 from seasonstats.sources.delimited import (
     BATTING_LAYOUT, PEOPLE_LAYOUT, accepted_rows, data_lines, header_style, judge_lines,
-    keep_where, parse_lines, rejected_rows,
+    keep_where, parse_lines, read_lines, rejected_rows,
 )
 from seasonstats.sources.tables import (
-    create_tables, read_source, read_table, register_location, write_table,
+    create_table, create_tables, read_source, read_table, register_location, write_table,
 )
 
 # ---------------------------------------------------------------------------
@@ -145,6 +145,42 @@ def nightly_season_build_job(spark: SparkSession, lines: DataFrame,
     return table, quarantine
 
 
+def build_database_job(spark: SparkSession, folder: str, namespace: str = "seasonstats",
+                       seasons_table: str = "player_batting_by_year", players_table: str = "player_info",
+                       rejects_table: str = "rejected_lines") -> None:
+    """A folder of delivered CSV files to named tables of seasons, players and rejected lines.
+
+    Files are told apart by their place below ``folder``: those in a folder
+    ``batting`` hold stints, those in ``people`` biographies. The season table
+    comes with its rates filled. All three tables are created if absent, and are
+    repointed only after everything has been written. The same files
+    always give the same tables.
+    """
+    tables = {seasons_table: SEASON_SCHEMA, players_table: PEOPLE_SCHEMA, rejects_table: REJECTS_SCHEMA}
+    for table, schema in tables.items():
+        create_table(spark, namespace, table, schema, _warehouse(spark, namespace))
+    root = folder.rstrip("/")
+    start = F.instr("path", root)
+    below = F.when(start > 0, F.substr("path", start + F.lit(len(root)))).otherwise(F.col("path"))
+    lines = read_lines(spark, folder).withColumn("path", below)
+    batting = materialize(parsed_batting(lines), "parsed_batting_lines")
+    people = materialize(parsed_people(lines), "parsed_people_lines")
+    written = {
+        seasons_table: with_rates(latest_by_key(accepted_rows(batting, BATTING_LAYOUT))),
+        players_table: clean_people(accepted_rows(people, PEOPLE_LAYOUT)),
+        rejects_table: rejected_rows(batting, BATTING_LAYOUT).unionByName(rejected_rows(people, PEOPLE_LAYOUT)),
+    }
+    paths = {table: write_table(rows, new_location(spark, table)) for table, rows in written.items()}
+    for table, path in paths.items():
+        register_location(spark, f"`{namespace}`.`{table}`", path, tables[table])
+
+
+def named_seasons(seasons: DataFrame, players: DataFrame) -> DataFrame:
+    """The seasons with their players' names, which are NULL for players without a biography."""
+    return seasons.join(players.select("playerid", "namefirst", "namelast"), "playerid", "left").select(
+        "playerid", "yearid", "stint", "teamid", "namefirst", "namelast", "hits", "ab", "batting_avg", "slg", "obp")
+
+
 _MANIFEST_SCHEMA = "run_id bigint, path string, table_path string"
 
 

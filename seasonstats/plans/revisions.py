@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seasonstats.functions import metrics as M
+from seasonstats.functions.text import full_name
 from seasonstats.operators.keyed import greatest_per_key, upsert
+from seasonstats.plans.people import CLEAN_PEOPLE_SQL, clean_people
 from seasonstats.plans.seasons import (
     CLEAN_STINTS_SQL, LATEST_BY_KEY_SQL, YEARLY_ANALYTICS_SQL, clean_stints, latest_by_key,
     with_rates,
@@ -60,6 +63,42 @@ def apply_corrections(stints: DataFrame, revisions: DataFrame) -> DataFrame:
     return merged.select(*STINT_COLUMNS)
 
 
+def stint_history(stints: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of every stint, with the times from and until which it held.
+
+    The delivered row comes first, with no start, then the corrections by
+    ``revised_at``; of several with the same time the highest revision_id holds.
+    The last version has no end. Arrival times play no part.
+    """
+    versions = greatest_per_key(
+        revisions.select(*STINT_COLUMNS, "revision_id", F.col("revised_at").alias("valid_from")),
+        [*STINT_KEY, "valid_from"], ["revision_id"])
+    delivered = stints.select(*STINT_COLUMNS, F.lit(None).cast("bigint").alias("revision_id"),
+                              F.lit(None).cast("timestamp").alias("valid_from"))
+    order = Window.partitionBy(*STINT_KEY).orderBy(F.asc_nulls_first("valid_from"))
+    return delivered.unionByName(versions).select(
+        *STINT_KEY, F.row_number().over(order).alias("version"), "revision_id", "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+        *[c for c in STINT_COLUMNS if c not in STINT_KEY])
+
+
+def analysis_table(stints: DataFrame, people: DataFrame, teams: DataFrame, franchises: DataFrame) -> DataFrame:
+    """All stints with the player's name, origin and age, the team and franchise, and rates.
+
+    ``people`` must have one row per player. A stint without a known player,
+    team or franchise stays, with those columns NULL.
+    """
+    who = people.select("playerid", full_name().alias("full_name"), "birthcountry", "bats", "birthyear")
+    team = greatest_per_key(teams.select("teamid", "yearid", F.col("name").alias("team_name"), "franchid"),
+                            ["teamid", "yearid"])
+    names = franchises.select("franchid", "franchname")
+    return stints.join(who, "playerid", "left").join(
+        team.join(names, "franchid", "left"), ["teamid", "yearid"], "left").select(
+        *STINT_COLUMNS, "full_name", "birthcountry", "bats",
+        (F.col("yearid") - F.col("birthyear")).alias("age"), "team_name", "franchid", "franchname",
+        M.batting_avg().alias("batting_avg"), M.slg().alias("slg"), M.obp().alias("obp"))
+
+
 def season_patch(revisions: DataFrame) -> DataFrame:
     """Corrections reduced to one row per (playerid, yearid): the season-table patch.
 
@@ -168,6 +207,20 @@ def run_stints_as_of(spark: SparkSession, data_dir: str,
     return apply_corrections(_stints(spark, data_dir), revs)
 
 
+def run_stint_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of all stints, written to a new location and read back."""
+    return materialize(stint_history(_stints(spark, data_dir), _revisions(spark, data_dir)), "stint_history")
+
+
+def run_stint_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table of all corrected stints, written to a new location and read back."""
+    table = analysis_table(
+        apply_corrections(_stints(spark, data_dir), _revisions(spark, data_dir)),
+        clean_people(read_source(spark, data_dir, "people")), read_source(spark, data_dir, "teams"),
+        read_source(spark, data_dir, "franchises"))
+    return materialize(table, "stint_analysis_table")
+
+
 def run_upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the correction patch into the filled season table; write and read back."""
     base = with_rates(latest_by_key(read_source(spark, data_dir, "batting")))
@@ -222,6 +275,30 @@ WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.playerid = b.playerid AND w.yearid = b
                   AND w.stint = b.stint)
 """
 
+STINT_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT {_STINT_LIST}, NULL::BIGINT AS revision_id, NULL::TIMESTAMPTZ AS valid_from FROM ({CLEAN_STINTS_SQL})
+  UNION ALL
+  SELECT {_STINT_LIST}, revision_id, revised_at FROM ({_REVS})
+  QUALIFY row_number() OVER (PARTITION BY playerid, yearid, stint, revised_at ORDER BY revision_id DESC) = 1
+)
+SELECT *, row_number() OVER w AS version, lead(valid_from) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY playerid, yearid, stint ORDER BY valid_from NULLS FIRST)
+"""
+
+STINT_ANALYSIS_TABLE_SQL = f"""
+SELECT s.*, trim(p.namefirst) || ' ' || trim(p.namelast) AS full_name, p.birthcountry, p.bats,
+       s.yearid - p.birthyear AS age, t.name AS team_name, t.franchid, f.franchname,
+       s.hits / nullif(s.ab, 0) AS batting_avg,
+       (s.hits + s.doubles + 2 * s.triples + 3 * s.hr) / nullif(s.ab, 0) AS slg,
+       (s.hits + s.bb + s.hbp)
+       / nullif(s.ab + s.bb + s.hbp + CASE WHEN s.yearid >= 1954 THEN s.sf ELSE 0 END, 0) AS obp
+FROM ({APPLY_REVISIONS_SQL}) s
+LEFT JOIN ({CLEAN_PEOPLE_SQL}) p ON p.playerid = s.playerid
+LEFT JOIN teams t ON t.teamid = s.teamid AND t.yearid = s.yearid
+LEFT JOIN franchises f ON f.franchid = t.franchid
+"""
+
 STINTS_AS_OF_SQL = APPLY_REVISIONS_SQL.replace(
     "FROM batting_revisions", "FROM batting_revisions WHERE revised_at <= TIMESTAMPTZ '2017-07-01 00:00:00+00'")
 

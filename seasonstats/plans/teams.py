@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seasonstats.functions import metrics as M
 from seasonstats.operators.graph import connected_components
+from seasonstats.operators.ranking import top_k_with_ties
 from seasonstats.plans.seasons import CLEAN_STINTS_SQL, clean_stints
 from seasonstats.schemas import SACRIFICE_FLY_ERA
 from seasonstats.sources.tables import read_source
@@ -70,6 +71,20 @@ def franchise_batting_totals(stints: DataFrame, teams: DataFrame, franchises: Da
         "players", "ab", "hits", "hr", M.batting_avg().alias("batting_avg"))
 
 
+def franchise_season_leaders(stints: DataFrame, teams: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Top five hitters of each franchise and season by hits, ties at the cut included.
+
+    A franchise's hits count whichever of its team codes a stint carries.
+    """
+    rows = stints.join(teams.select("teamid", "yearid", "franchid"), ["teamid", "yearid"])
+    sums = rows.groupBy("franchid", "yearid", "playerid").agg(
+        M.sum_or_null("hits").alias("hits"), M.sum_or_null("ab").alias("ab"))
+    top = top_k_with_ties(sums.where(F.col("hits") > 0), ["franchid", "yearid"], "hits", 5)
+    return top.join(franchises.select("franchid", "franchname"), "franchid", "left").select(
+        "franchid", "yearid", "rank", "playerid", "franchname", "hits", "ab",
+        M.batting_avg().alias("batting_avg"))
+
+
 def franchise_relocations(teams: DataFrame, franchises: DataFrame) -> DataFrame:
     """The team codes each franchise used, numbered by first season then code."""
     spans = teams.groupBy("franchid", "teamid").agg(
@@ -158,6 +173,11 @@ def run_franchise_batting_totals(spark: SparkSession, data_dir: str) -> DataFram
                                     read_source(spark, data_dir, "franchises"))
 
 
+def run_franchise_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return franchise_season_leaders(_stints(spark, data_dir), read_source(spark, data_dir, "teams"),
+                                    read_source(spark, data_dir, "franchises"))
+
+
 def run_franchise_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return franchise_relocations(read_source(spark, data_dir, "teams"),
                                  read_source(spark, data_dir, "franchises"))
@@ -276,3 +296,15 @@ r(node, reach) AS (SELECT x, y FROM e UNION SELECT r.node, e.y FROM r JOIN e ON
 c AS (SELECT node AS teamid, min(reach) AS component FROM r GROUP BY node)
 SELECT teamid, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
 """
+
+FRANCHISE_SEASON_LEADERS_SQL = f"""
+WITH s AS (
+  SELECT t.franchid, yearid, b.playerid, sum(b.hits) AS hits, sum(b.ab) AS ab
+  FROM ({CLEAN_STINTS_SQL}) b JOIN teams t USING (teamid, yearid)
+  GROUP BY ALL HAVING sum(b.hits) > 0
+)
+SELECT s.franchid, yearid, rank() OVER (PARTITION BY s.franchid, yearid ORDER BY hits DESC) AS rank,
+       playerid, f.franchname, hits, ab, hits / nullif(ab, 0) AS batting_avg
+FROM s LEFT JOIN franchises f ON f.franchid = s.franchid
+QUALIFY rank <= 5
+"""

@@ -89,6 +89,17 @@ CSV_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Lines that a loader rejected, with the reason.
+REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 TEAMS_SCHEMA = T.StructType(
     [
         T.StructField("yearid", T.IntegerType()),
@@ -114,6 +125,15 @@ FRANCHISES_SCHEMA = T.StructType(
     ]
 )
 
+PARK_FACTORS_SCHEMA = T.StructType(
+    [
+        T.StructField("yearid", T.IntegerType()),
+        T.StructField("teamid", T.StringType()),
+        T.StructField("bpf", T.IntegerType()),
+        T.StructField("ppf", T.IntegerType()),
+    ]
+)
+
 # Source table name -> declared schema.
 SOURCE_SCHEMAS = {
     "batting": STINT_SCHEMA,
@@ -122,6 +142,7 @@ SOURCE_SCHEMAS = {
     "csv_lines": CSV_LINES_SCHEMA,
     "teams": TEAMS_SCHEMA,
     "franchises": FRANCHISES_SCHEMA,
+    "park_factors": PARK_FACTORS_SCHEMA,
 }
 
 # The header the season CSV export writes: the delivery header plus the three

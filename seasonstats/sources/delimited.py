@@ -233,12 +233,13 @@ def header_style(first_line: Column) -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of delivered text files: ``path, line_no, line``, blank ones included.
 
+    ``path`` is a file or a folder, whose subfolders are read too.
     Large files are read in parts by several tasks. A line's number is its
     place in its part plus the lines of the parts before it, so no task has
     to see a whole file.
     """
     parts = materialize(
-        spark.read.option("lineSep", "\n").text(path).select(
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
             F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_part"),
             F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")), "delivered_lines")
     sizes = parts.groupBy("path", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))

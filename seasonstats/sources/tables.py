@@ -92,6 +92,16 @@ def _empty_table(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     return path
 
 
+def create_table(spark: SparkSession, namespace: str, table: str, schema: T.StructType,
+                 location: str | None = None) -> None:
+    """Create the namespace and an empty table in it, each only if it is absent."""
+    root = _namespace_root(spark, namespace, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
+    if not spark.catalog.tableExists(f"{namespace}.{table}"):
+        path = _empty_table(spark, root, table, schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+
+
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace and the two keyed tables if they are absent.
 
@@ -101,13 +111,8 @@ def create_tables(spark: SparkSession, namespace: str, location: str | None = No
     key, so the keyed operators enforce it. The tables are external: each
     points at a folder of its own, and later writes repoint it.
     """
-    root = _namespace_root(spark, namespace, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
     for table, schema in KEYED_TABLES.items():
-        name = f"`{namespace}`.{table}"
-        if not spark.catalog.tableExists(f"{namespace}.{table}"):
-            path = _empty_table(spark, root, table, schema)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        create_table(spark, namespace, table, schema, location)
 
 
 def reset_tables(spark: SparkSession, namespace: str, location: str | None = None) -> None:
