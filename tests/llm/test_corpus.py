@@ -129,6 +129,35 @@ def test_line_chunks_give_the_text_back_and_repeats_go(documents, nothing):
     assert line_chunks.drop_repeated_lines(nothing).collect() == []
 
 
+def test_every_repeated_run_of_lines_goes(documents):
+    def runs(rows):
+        """What stays, by comparing all stretches from one line with text to the next."""
+        seen, first, kept = {}, {}, {}
+        for i, t in rows:
+            lines = (t or "").split("\n")
+            full = [k for k, x in enumerate(lines) if words(x)]
+            seen[i] = lines, [(a, b, k, tuple(lines[a:b + 1])) for k, (a, b) in enumerate(zip(full, full[1:]))]
+            for _, _, k, stretch in seen[i][1]:
+                first.setdefault(stretch, (i, k))
+        for i, (lines, stretches) in seen.items():
+            gone = {x for a, b, k, stretch in stretches if first[stretch] not in ((i, k), (i, k - 1)) for x in range(a, b + 1)}
+            kept[i] = len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        return kept
+    rnd = random.Random(3)
+    rows = [(1, "a\nb\nc\nd\ne"), (2, "x\nb\nc\ny"), (3, "b\nz\nc"), (4, "\n\nq\n\nr\n \n\ns"), (5, "q\n\nr\n\nt\n\n\n"),
+            (6, "q\nr"), (7, "same\nsame\nsame"), (8, "two\ntwo\ntwo\ntwo"), (9, "a\nb"), (10, None), (11, "\n\n")]
+    rows += [(i, "\n".join(rnd.choice(["", " ", *"abcdefghijklmnopqrstuvwxyz"]) for _ in range(rnd.randrange(25)))) for i in range(12, 90)]
+    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in line_chunks.drop_repeated_lines(documents(rows)).collect()}
+    assert found == runs(rows)
+    assert found[2][2] == "x\ny" and found[5][2] == "\nt\n\n\n" and found[7][1] == 0 and found[8][2] == "two\ntwo"
+
+
+def test_rows_that_share_an_id_lose_only_their_own_lines(documents):
+    rows = [(1, "a\nb"), (2, "a\nb\nc"), (2, "k\nl\nm"), (2, "k\nl\nm")]
+    found = Counter((r.doc_id, r.text) for r in line_chunks.drop_repeated_lines(documents(rows)).collect())
+    assert found == {(1, "a\nb"): 1, (2, "c"): 1, (2, "k\nl\nm"): 2}
+
+
 def test_quality_measures(docs):
     found = {r.doc_id: r._measures for r in quality.measure(docs).select("doc_id", "_measures").collect()}
     for i, t in TEXTS:
