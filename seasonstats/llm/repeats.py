@@ -64,10 +64,12 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, starts``: the windows of each document that start in an earlier one too.
+    """``doc_id, version, starts``: the windows of each document that start in an earlier one too.
 
     Documents without any are left out, and so are rows without a ``doc_id`` or
-    with fewer words than a window. Rows that repeat a ``doc_id`` are one document.
+    with fewer words than a window. Rows that repeat a ``doc_id`` are one
+    document and take nothing from each other; ``version``, a hash of the text,
+    tells which of its texts the windows are in.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
 
@@ -86,21 +88,23 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for row, words in hashed_documents(batches):
                 shared = np.isin(_prefixes(words, window), np.asarray(row.prefixes, dtype=np.int64).view(np.uint64))
                 at = np.flatnonzero(shared)
-                yield row.doc_id, window_hashes(words, window)[at].view(np.int64), at.astype(np.int32)
-        yield from _in_parts(["doc_id", "path", "start"], below())
+                yield (row.doc_id, np.full(len(at), row.version), window_hashes(words, window)[at].view(np.int64),
+                       at.astype(np.int32))
+        yield from _in_parts(["doc_id", "version", "path", "start"], below())
 
-    nodes = save_step(texts.join(branches, "doc_id").mapInPandas(windows, "doc_id long, path long, start int"),
-                      "repeat_nodes")
+    nodes = save_step(texts.withColumn("version", F.xxhash64("text")).join(branches, "doc_id").mapInPandas(
+        windows, "doc_id long, version long, path long, start int"), "repeat_nodes")
     return save_step(nodes.join(_shared(nodes, "path"), "path").where(F.col("doc_id") > F.col("_first"))
-                     .groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "repeats")
+                     .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")), "repeats")
 
 
 def drop_repeats(docs: DataFrame, repeats: DataFrame, window: int = WINDOW, spaces: bool = False) -> DataFrame:
     """Take the windows of ``find_repeats`` out of the documents.
 
-    Returns one row per row of ``docs``: ``doc_id, n_words, n_removed, text``,
-    where ``text`` is the kept words joined by one space, or with the white
-    space that followed them if ``spaces``. Null text has no words.
+    Returns one row per row of ``docs``: ``doc_id, version, n_words, n_removed,
+    text``, where ``version`` is the hash of the whole text and ``text`` the kept
+    words joined by one space, or with the white space that followed them if
+    ``spaces``. Null text has no words.
     """
     split = re.compile(rb"[^ \t-\r]+[ \t-\r]*").findall if spaces else bytes.split
     between = b"" if spaces else b" "
@@ -119,12 +123,12 @@ def drop_repeats(docs: DataFrame, repeats: DataFrame, window: int = WINDOW, spac
                         words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                     removed.append(counts[-1] - len(words))
                     kept.append(between.join(words).decode())
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array, "n_words": counts,
-                                    "n_removed": removed, "text": kept})
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array,
+                                    "version": batch["version"].iloc[a:b].array, "n_words": counts, "n_removed": removed, "text": kept})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.join(repeats, "doc_id", "left").mapInPandas(
-        run, "doc_id long, n_words long, n_removed long, text string")
+    return texts.withColumn("version", F.xxhash64("text")).join(repeats, ["doc_id", "version"], "left").mapInPandas(
+        run, "doc_id long, version long, n_words long, n_removed long, text string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -134,13 +138,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeat are left as they are.
     """
     repeats = find_repeats(docs)
-    touched = docs.join(repeats, "doc_id", "left_semi")
-    new = drop_repeats(touched, repeats, spaces=True).groupBy("doc_id").agg(F.first("text").alias("_new"))
+    versions = docs.withColumn("_version", F.xxhash64(F.col("text").cast("string")))
+    touched = versions.join(repeats.withColumnRenamed("version", "_version"), ["doc_id", "_version"], "left_semi")
+    new = drop_repeats(touched, repeats, spaces=True).groupBy("doc_id", F.col("version").alias("_version")) \
+        .agg(F.first("text").alias("_new"))
     columns = {"text": F.coalesce("_new", "text")}
     if "n_chars" in docs.columns:
         size = F.length("_new").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.coalesce(size, "n_chars")
-    return docs.join(new, "doc_id", "left").withColumns(columns).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return versions.join(new, ["doc_id", "_version"], "left").withColumns(columns).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,16 @@ def test_repeated_passages(docs, nothing):
     assert repeats.without_repeats(nothing).collect() == []
 
 
+def test_texts_that_share_an_id_lose_only_their_own_passages(documents):
+    passage, long = (" ".join(f"{k}{i}" for i in range(60)) for k in "pq")
+    rows = [(1, passage), (2, long + " " + passage), (2, "a short text"), (2, long), (3, "end")]
+    df = documents(rows)
+    found = Counter((r.doc_id, r.n_removed, r.text) for r in repeats.drop_repeats(df, repeats.find_repeats(df)).collect())
+    assert found == Counter([(1, 0, passage), (2, 60, long), (2, 0, "a short text"), (2, 0, long), (3, 0, "end")])
+    cleaned = Counter((r.doc_id, r.text.strip()) for r in repeats.without_repeats(df).collect())
+    assert cleaned == Counter([(1, passage), (2, long), (2, "a short text"), (2, long), (3, "end")])
+
+
 def test_line_chunks_give_the_text_back_and_repeats_go(documents, nothing):
     menu = "\n".join(f"menu entry {k}" for k in range(30))
     rows = [(1, "start\n" + menu + "\nend"), (2, "other start\nmore\n" + menu), (3, None), (4, "a\r\n\nb"), (None, menu)]
