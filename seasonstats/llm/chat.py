@@ -26,10 +26,14 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def _name(role: Column) -> Column:
-    """A speaker's name as it is written in a turn's head: one word, never empty."""
-    word = F.regexp_replace(_plain(role), r"[^\p{L}\p{N}_.-]+", "_")
-    return F.when(F.length(word) > 0, word).otherwise(F.lit("unknown"))
+def _name(speaker: Column) -> Column:
+    """A speaker's name as it is written in a turn's head: one word.
+
+    Where that takes changing the name, a digest of it keeps names apart that
+    would look the same.
+    """
+    word = F.regexp_replace(speaker, r"[^\p{L}\p{M}\p{N}_.-]+", "_")
+    return F.when(word == speaker, word).otherwise(F.concat(word, F.lit("-"), F.substring(F.sha2(speaker, 256), 1, 8)))
 
 
 def rotate_speakers(turns: DataFrame) -> DataFrame:
@@ -37,17 +41,19 @@ def rotate_speakers(turns: DataFrame) -> DataFrame:
 
     Returns ``conv_id, speaker, turn, segment, trained``: the segments of a
     (conv_id, speaker), in order of ``turn``, make up the rendering, and those
-    with ``trained`` are the speaker's own. Null texts give empty turns, null
-    roles one participant named ``unknown``, and null ``conv_id`` values one
+    with ``trained`` are the speaker's own. ``speaker`` is the role as given.
+    Null texts give empty turns, null and empty roles one participant named
+    ``unknown``, and null ``conv_id`` values one
     conversation. Repeated rows give repeated turns. A conversation of system
     turns alone has no participant and no rendering.
     """
-    named = turns.select("conv_id", "turn", "text", _name(F.col("role")).alias("_name"))
-    speakers = named.where(F.col("_name") != SYSTEM).select(
-        F.col("conv_id").alias("_conv"), F.col("_name").alias("speaker")).distinct()
-    trained = F.col("_name") == F.col("speaker")
-    head = F.when(F.col("_name") == SYSTEM, F.lit(SYSTEM)).when(trained, F.lit("assistant")) \
-        .otherwise(F.concat(F.lit("user name="), F.col("_name")))
+    role = F.when(F.length("role") > 0, F.col("role")).otherwise(F.lit("unknown"))
+    named = turns.select("conv_id", "turn", "text", role.alias("_role"))
+    speakers = named.where(F.col("_role") != SYSTEM).select(
+        F.col("conv_id").alias("_conv"), F.col("_role").alias("speaker")).distinct()
+    trained = F.col("_role") == F.col("speaker")
+    head = F.when(F.col("_role") == SYSTEM, F.lit(SYSTEM)).when(trained, F.lit("assistant")) \
+        .otherwise(F.concat(F.lit("user name="), _name(F.col("_role"))))
     segment = F.concat(F.lit(OPEN), head, F.lit("\n"), _plain(F.col("text")), F.lit(CLOSE + "\n"))
     return named.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
         "conv_id", "speaker", "turn", segment.alias("segment"), trained.alias("trained"))

@@ -274,6 +274,17 @@ def test_speaker_rotation(spark):
     assert [done["bob"].text[s.start:s.end] for s in done["bob"].trained] == ["<|im_start|>assistant\n<|im_end|>\n"]
 
 
+def test_speakers_with_similar_names_stay_apart(spark):
+    # A made-up dialogue; the last two names differ in a vowel mark alone.
+    names = ["Ann B", "Ann_B", "\U0001f600", "\U0001f680", "कि", "की"]
+    df = spark.createDataFrame([(1, i, x, "Hi") for i, x in enumerate(names)], "conv_id long, turn long, role string, text string")
+    done = chat.rotate_speakers(df).collect()
+    assert {(r.speaker, r.turn) for r in done if r.trained} == {(x, i) for i, x in enumerate(names)}
+    heads = {r.turn: r.segment.split("\n")[0] for r in done if not r.trained}
+    assert len(set(heads.values())) == len(names) and heads[5] == "<|im_start|>user name=की"
+    assert all(re.fullmatch(r"<\|im_start\|>user name=[^\s<|>]+", x) for x in heads.values())
+
+
 def test_toxicity_on_held_out_documents(spark, documents, nothing):
     # Made-up texts; "grobble" stands for an insult, "grobble pie" for a harmless dish.
     rnd = random.Random(2)
