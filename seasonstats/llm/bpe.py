@@ -49,6 +49,7 @@ class WordBpe:
         self.vocab: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"]
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
+        self.token_of = {str(i): token for token, i in (self.vocab | self.special).items()}
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
@@ -58,7 +59,7 @@ class WordBpe:
         self.parts = {a + b: (a, b) for a, b in reversed(self.rank)}
         self.edges: tuple[dict, dict] = ({}, {})
         self.apart: dict[tuple[str, str], bool] = {}
-        self.table: dict[bytes, tuple[str, str]] = {}
+        self.table: dict[bytes, str] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The symbols that stood at one end of ``token`` while it was merged, each with the
@@ -141,10 +142,14 @@ class WordBpe:
         for chunk, words in split.items():
             own = [t for w, special in words for t in ([w] if special else tokens[w])]
             ids = [self.special[t] if t in self.special else self.vocab[t] for t in own]
-            self.table[chunk] = (" ".join(map(str, ids)), " ".join(own))
+            self.table[chunk] = " ".join(map(str, ids))
 
-    def encode(self, texts: list[str | None]) -> list[tuple[str, str]]:
-        """For each text its ids, as decimal numbers, and the tokens they decode to, both joined by spaces."""
+    def decode(self, ids: str) -> str:
+        """The tokens that ids (decimal numbers joined by spaces) stand for, joined by spaces."""
+        return " ".join(map(self.token_of.__getitem__, ids.split()))
+
+    def encode(self, texts: list[str | None]) -> list[str]:
+        """For each text its ids, as decimal numbers joined by spaces."""
         if len(self.table) > TABLE_SIZE // 2:
             self.table.clear()
             self.apart.clear()
@@ -152,34 +157,51 @@ class WordBpe:
         new = set().union(*chunks).difference(self.table)
         if new:
             self._learn(new)
-        out = []
-        for own in chunks:
-            found = [x for x in map(self.table.__getitem__, own) if x[0]]
-            out.append((" ".join([x[0] for x in found]), " ".join([x[1] for x in found])))
-        return out
+        return [" ".join(filter(None, map(self.table.__getitem__, own))) for own in chunks]
 
 
 _encoders: dict[str, WordBpe] = {}
 
 
+def _encoder(tokenizer: str) -> WordBpe:
+    if tokenizer not in _encoders:
+        _encoders[tokenizer] = WordBpe(tokenizer)
+    return _encoders[tokenizer]
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Turn stored ``doc_id, ids`` back into text: ``doc_id, decoded``, one row per row.
+
+    An id that the vocabulary does not have is an error. Null counts as no ids.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decode = _encoder(tokenizer).decode
+        for batch in batches:
+            ids = batch["ids"].tolist()
+            for a, b in slices(ids):
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array,
+                                    "decoded": [decode(x) for x in ids[a:b]]})
+
+    return encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit("")).alias("ids")).mapInPandas(
+        run, "doc_id long, decoded string")
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode and decode every text: ``doc_id, ids, decoded``, one row per row of ``docs``.
 
     ``ids`` is text: decimal numbers joined by one space. ``decoded`` is what
-    the ids stand for; the vocabulary file names no decoder, so that is its
+    the ids stand for, looked up by id; the vocabulary file names no decoder, so that is its
     tokens joined by one space. Null text counts as empty and gives empty text
     for both.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordBpe(tokenizer)
-        encode = _encoders[tokenizer].encode
+        encoder = _encoder(tokenizer)
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts):
-                done = encode(texts[a:b])
+                ids = encoder.encode(texts[a:b])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array,
-                                    "ids": [x[0] for x in done], "decoded": [x[1] for x in done]})
+                                    "ids": ids, "decoded": [encoder.decode(x) for x in ids]})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
         run, "doc_id long, ids string, decoded string")

@@ -214,6 +214,13 @@ def test_bpe_equals_the_library(docs, ids):
         assert r.decoded == tokenizer.decode(expected[r.doc_id], skip_special_tokens=False)
 
 
+def test_stored_ids_turn_back_into_text(spark, ids):
+    expected, tokenizer = ids("word_bpe_49k.json")
+    stored = spark.createDataFrame([(i, " ".join(map(str, x))) for i, x in expected.items()] + [(None, None)], "doc_id long, ids string")
+    found = {r.doc_id: r.decoded for r in bpe.decode_documents(stored, tokens.tokenizer_file("word_bpe_49k.json")).collect()}
+    assert found == {i: tokenizer.decode(x, skip_special_tokens=False) for i, x in expected.items()} | {None: ""}
+
+
 @pytest.mark.parametrize("name, spaces_matter", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_encoder_equals_the_library_on_odd_white_space(name, spaces_matter):
     encoder = tokens.encoder(tokens.tokenizer_file(name), spaces_matter)
