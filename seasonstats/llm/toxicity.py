@@ -2,9 +2,9 @@
 
 Text is folded first: lower case, letters of other scripts that look Latin, and
 digits and signs that stand for letters, so that disguised spellings meet their
-plain ones. Everything else that is no letter separates words.
+plain ones. Everything else that is no letter or combining mark separates words.
 
-The lexicon holds beginnings of words that are much more frequent in toxic than
+The lexicon holds beginnings of words, and whole words of two or three letters, that are much more frequent in toxic than
 in clean documents, weighted by the logarithm of that ratio, and phrases around
 such a word that only clean documents have; these weigh nothing. An
 Aho-Corasick automaton finds all of them in one pass and the longest match
@@ -20,6 +20,7 @@ The model is learned from at most ``SAMPLE`` labelled documents, drawn by hash.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,18 +39,39 @@ LEXICON = 5_000
 MIN_DOCS = 5
 MIN_WEIGHT = 3.0
 STEMS = range(4, 13)
+#: Lengths of words that count only whole: as beginnings they would meet unrelated words.
+SHORT = range(2, STEMS.start)
 FOLDS = 5
 
 #: Cyrillic and Greek letters that look like Latin ones, and signs used as letters.
 _LOOKALIKES = dict(zip("абвгеіјкмнорстухѕԁԛԝαβεικνορτυχ013457@$", "abbreijkmhopctyxsdqwabeiknoptuxoieastas"))
-_SEPARATORS = {c: " " for c in map(chr, range(128)) if not c.isalpha() and c not in _LOOKALIKES}
-_FOLD = str.maketrans(_LOOKALIKES | _SEPARATORS)
+
+
+class _Folding(dict):
+    """What each character becomes, looked up once."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = chr(code) if unicodedata.category(chr(code))[0] in "LM" else " "
+        return self[code]
+
+
+_FOLD = _Folding(str.maketrans(_LOOKALIKES))
 
 
 def fold(text: str | None) -> str:
     return (text or "").lower().translate(_FOLD)
 
 
+def _spaced(folded: str) -> str:
+    """The words with a space before each and one after each but the last, so that matches share none."""
+    return " " + "  ".join(folded.split())
+
+
+def _ends_whole(term: str) -> bool:
+    """Whether the term's last word is too short to be the beginning of another."""
+    return len(term.split()[-1]) < STEMS.start
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weights of word beginnings and exception phrases (weight 0), and the density at which a score is one half."""
@@ -60,7 +82,7 @@ class Lexicon:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
-            found.add_word(" " + term, weight)
+            found.add_word(_spaced(term) + " " * _ends_whole(term), weight)
         found.make_automaton()
         return found
 
@@ -69,7 +91,7 @@ def density(folded: str, automaton: ahocorasick.Automaton) -> float:
     """Summed weights of the longest matches per thousand characters; short texts count as 100."""
     if not len(automaton):
         return 0.0
-    return 1000 * sum(weight for _, weight in automaton.iter_long(" " + folded)) / max(len(folded), 100)
+    return 1000 * sum(weight for _, weight in automaton.iter_long(_spaced(folded) + " ")) / max(len(folded), 100)
 
 
 def _count_terms(sample: DataFrame, terms_of) -> DataFrame:
@@ -88,7 +110,8 @@ def _count_terms(sample: DataFrame, terms_of) -> DataFrame:
 
 
 def _stems(text: str) -> set[str]:
-    return {word[:n] for word in set(text.split()) for n in STEMS if n <= len(word)}
+    found = set(text.split())
+    return {word[:n] for word in found for n in STEMS if n <= len(word)} | {word for word in found if len(word) in SHORT}
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
@@ -117,7 +140,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     weights = {r["term"]: r["weight"] for r in rows}
     if not weights:
         return Lexicon({})
-    matches = re.compile(r"(?<!\S)(?:(\S+) )?((?:" + "|".join(map(re.escape, sorted(weights))) + r")\S*)(?: (\S+))?").finditer
+    terms = "|".join(re.escape(x) + (r"(?!\S)" if _ends_whole(x) else "") for x in sorted(weights))
+    matches = re.compile(r"(?<!\S)(?:(\S+) )?((?:" + terms + r")\S*)(?: (\S+))?").finditer
 
     def phrases(text: str) -> set[str]:
         found = [m.groups() for m in matches(" ".join(text.split()))]

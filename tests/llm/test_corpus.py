@@ -292,6 +292,18 @@ def test_speakers_with_similar_names_stay_apart(spark):
     assert all(re.fullmatch(r"<\|im_start\|>user name=[^\s<|>]+", x) for x in heads.values())
 
 
+def test_toxic_words_are_found_beside_typeset_signs_and_when_short(spark, documents):
+    # Made-up texts; "grobble" and "zug" stand for insults.
+    found = toxicity.Lexicon({"grobble": 5.0, "zug": 5.0}).automaton()
+    for text in ["“grobble”", "«Grobble»", "so—grobble", "¿grobble?", "a zug", "‘zug’", "\u00a0zug…"]:
+        assert toxicity.density(toxicity.fold(text), found) == 50, text
+    assert toxicity.density(toxicity.fold("zug grobble zug, zug"), found) == 200
+    assert toxicity.density(toxicity.fold("zugzwang e\u0301grobble"), found) == 0
+    rows = [(i, f"river {'zug' if i % 2 else 'sea'} stone") for i in range(100)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    assert toxicity.learn_lexicon(documents(rows), labels).weights["zug"] > 0
+
+
 def test_toxicity_on_held_out_documents(spark, documents, nothing):
     # Made-up texts; "grobble" stands for an insult, "grobble pie" for a harmless dish.
     rnd = random.Random(2)
