@@ -1,22 +1,18 @@
 """Removing long passages that an earlier document already has.
 
-A passage repeats when two documents share a node of the corpus's suffix tree
-at a depth of ``WINDOW`` words or more. The tree is far larger than the text, so
-only its shared branches are built, split by prefixes into rows that Spark
-spreads and sorts:
-
-1. Every window of ``WINDOW`` words has a leading prefix: of its runs of
-   ``PREFIX`` words the one with the smallest hash. Equal windows have equal
-   ones, and neighbouring windows mostly share theirs, so a text has few.
-   Prefixes that a single document holds end in a leaf and are dropped.
-2. Windows below a shared prefix are followed to the full depth. A node there
-   is named by the hash of its path, all words of the window; it is an inner
-   node if several documents reach it.
+A passage repeats when two documents share a window of ``WINDOW`` words. Windows
+are compared by 64-bit hashes, and most are ruled out before they are shuffled:
+
+1. Of the runs of ``PREFIX`` words in a window, the one with the smallest hash
+   stands for it. Equal windows have equal ones, and neighbouring windows mostly
+   share theirs, so a text has few. Those that a single document holds are
+   dropped, and their windows with them.
+2. The windows left are grouped by the hash of all their words.
 3. The document with the smallest ``doc_id`` keeps the passage. Elsewhere all
    words of the window go; overlapping windows join up to maximal repeats.
 
-Paths are compared by 64-bit hashes. Nodes that many documents reach are summed
-up before they are shuffled and joined back in parts, so no task gathers them.
+Groups are summed up before they are shuffled; the join back moves one row per
+window left, so a passage that very many documents have makes one task larger.
 """
 
 from __future__ import annotations
@@ -39,7 +35,7 @@ PREFIX = 8
 
 
 def _prefixes(words: np.ndarray, window: int) -> np.ndarray:
-    """The leading prefix of each window."""
+    """The smallest hash of a run of ``PREFIX`` words in each window."""
     return sliding(np.minimum, window_hashes(words, PREFIX), window - PREFIX + 1)
 
 
