@@ -51,7 +51,10 @@ class SortedLists:
     def _score(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
         """Inner products; in floating point only where that is exact."""
         if self.largest * int(np.abs(anchor).sum()) < 1 << 53:
-            return (self.fast[rows] @ anchor.astype(np.float64)).astype(np.int64)
+            point = anchor.astype(np.float64)
+            # Picking most rows out costs more than multiplying them all.
+            scores = (self.fast @ point)[rows] if 2 * len(rows) > len(self.fast) else self.fast[rows] @ point
+            return scores.astype(np.int64)
         return self.rows[rows] @ anchor
 
     def search(self, anchor: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray], windows: list[Range],
@@ -60,20 +63,22 @@ class SortedLists:
         n, width = self.rows.shape
         anchor = np.concatenate([anchor[:width], np.zeros(max(0, width - len(anchor)), dtype=np.int64)])
         used = np.flatnonzero(anchor)
-        lists = self.lists[np.where(anchor[used] > 0, used + width, used)]
+        lists = np.where(anchor[used] > 0, used + width, used)
         fresh, seen = np.ones(n, dtype=bool), np.zeros(n, dtype=bool)
         found, scores = [], []
         depth, start = min(FIRST_DEPTH, n), 0
         while True:
-            seen[lists[:, start:depth]] = True
-            new = np.flatnonzero(seen & fresh if len(used) else fresh)
+            seen[self.lists[lists, start:depth]] = True
+            # With half of the rows seen, the others are scored sooner than the lists are read on.
+            last = not len(used) or 2 * np.count_nonzero(seen) > n
+            new = np.flatnonzero(fresh if last else seen & fresh)
             fresh[new] = False
             new = new[wanted(new)]
             found.append(new)
             scores.append(self._score(new, anchor))
-            if depth == n or not len(used):
+            if last:
                 break
-            threshold = int(self.rows[lists[:, depth - 1], used] @ anchor[used])
+            threshold = int(self.rows[self.lists[lists, depth - 1], used] @ anchor[used])
             so_far = np.concatenate(scores)
             if all(threshold < low or self._settled(so_far, low, high, k, threshold) for low, high in windows):
                 break
