@@ -7,7 +7,7 @@ validate it, match it against batting and find probable duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.text import (
@@ -60,6 +60,40 @@ def duplicate_candidates(people: DataFrame) -> DataFrame:
                         F.concat_ws(" ", "nf", "nl").alias("name_key"), "birthyear")
 
 
+def one_typo(a: Column, b: Column) -> Column:
+    """Whether one typing error turns one of two different texts into the other.
+
+    An error adds, leaves out or replaces a character, or swaps two neighbours.
+    """
+    places = F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1)))
+    swapped = F.exists(places, lambda i: F.concat(
+        a.substr(F.lit(1), i - 1), a.substr(i + 1, F.lit(1)), a.substr(i, F.lit(1)), a.substr(i + 2, F.length(a))) == b)
+    return (F.levenshtein(a, b, 1) == 1) | ((F.length(a) == F.length(b)) & swapped)
+
+
+def name_typos(people: DataFrame) -> DataFrame:
+    """Pairs of names that differ by one typing error and belong to players born on the same day.
+
+    Names are folded as for ``duplicate_candidates``. Every distinct name of a
+    birth date is listed as it is and with each of its characters left out. Two
+    names one error apart share such an entry, so an equi-join brings them
+    together and no others are compared but those that share one by chance.
+    """
+    born = ["birthyear", "birthmonth", "birthday"]
+    named = with_name_keys(people.dropna(subset=["namefirst", "namelast", *born])).select(
+        *born, "playerid", F.concat_ws(" ", "nf", "nl").alias("name"))
+    names = materialize(named.groupBy(*born, "name").agg(F.sort_array(F.collect_set("playerid")).alias("ids")),
+                        "folded_names")
+    shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
+        F.col("name").substr(F.lit(1), i - 1), F.col("name").substr(i + 1, F.length("name"))))
+    listed = names.select(*born, "name", F.explode(F.array_distinct(F.array_append(shorter, F.col("name")))).alias("entry"))
+    a, b = listed.withColumnRenamed("name", "name_a"), listed.withColumnRenamed("name", "name_b")
+    pairs = a.join(b, [*born, "entry"]).where(F.col("name_a") < F.col("name_b")).select(*born, "name_a", "name_b") \
+        .distinct().where(one_typo(F.col("name_a"), F.col("name_b")))
+    return pairs.join(names.toDF(*born, "name_a", "ids_a"), [*born, "name_a"]).join(
+        names.toDF(*born, "name_b", "ids_b"), [*born, "name_b"]).select(*born, "name_a", "name_b", "ids_a", "ids_b")
+
+
 def canonical_ids(people: DataFrame) -> DataFrame:
     """Map every id to the smallest id of the group of ids naming the same person.
 
@@ -161,6 +195,10 @@ def run_duplicate_people_candidates(spark: SparkSession, data_dir: str) -> DataF
     return duplicate_candidates(keyed_people(spark, data_dir))
 
 
+def run_name_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return name_typos(keyed_people(spark, data_dir))
+
+
 def run_canonical_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id mapping, written as a table and read back."""
     return materialize(canonical_ids(keyed_people(spark, data_dir)), "canonical_player_ids")
@@ -244,6 +282,28 @@ FROM k a JOIN k b ON a.nf = b.nf AND a.nl = b.nl AND a.birthyear = b.birthyear
 WHERE a.playerid < b.playerid
 """
 
+NAME_TYPO_MATCHES_SQL = f"""
+WITH n AS (
+  SELECT birthyear, birthmonth, birthday, nf || ' ' || nl AS name, list_sort(list(DISTINCT playerid)) AS ids
+  FROM ({_FOLDED}) WHERE nf IS NOT NULL AND nl IS NOT NULL AND birthyear IS NOT NULL
+    AND birthmonth IS NOT NULL AND birthday IS NOT NULL
+  GROUP BY ALL
+),
+p AS (
+  SELECT a.birthyear, a.birthmonth, a.birthday, a.name AS name_a, b.name AS name_b, a.ids AS ids_a, b.ids AS ids_b,
+         unnest(range(1, greatest(length(a.name), length(b.name)) + 1)) AS i
+  FROM n a JOIN n b ON a.birthyear = b.birthyear AND a.birthmonth = b.birthmonth
+    AND a.birthday = b.birthday AND a.name < b.name
+),
+q AS (
+  SELECT *, substr(name_a, 1, i - 1) || substr(name_a, i + 1) AS short_a,
+         substr(name_b, 1, i - 1) || substr(name_b, i + 1) AS short_b FROM p
+)
+SELECT DISTINCT birthyear, birthmonth, birthday, name_a, name_b, ids_a, ids_b FROM q
+WHERE short_a = name_b OR short_b = name_a OR (short_a = short_b AND length(name_a) = length(name_b))
+  OR substr(name_a, 1, i - 1) || substr(name_a, i + 1, 1) || substr(name_a, i, 1) || substr(name_a, i + 2) = name_b
+"""
+
 CANONICAL_PLAYER_IDS_SQL = f"""
 WITH k AS ({_FOLDED}),
 g AS (

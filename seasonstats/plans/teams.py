@@ -10,6 +10,8 @@ size; AQE broadcasts them once their runtime size is known.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,61 @@ def franchise_season_leaders(stints: DataFrame, teams: DataFrame, franchises: Da
         M.batting_avg().alias("batting_avg"))
 
 
+def batting_subtotals(stints: DataFrame, teams: DataFrame) -> DataFrame:
+    """Totals by league, franchise and decade, with every subtotal and the grand total.
+
+    ``by_league``, ``by_franchise`` and ``by_decade`` say what a row is split by;
+    a null league or franchise is a value of its own. Stints are first summed per
+    player, so the eight groupings repeat far fewer rows than there are stints.
+    """
+    rows = stints.select("playerid", "teamid", "yearid", "lgid", "ab", "hits", "hr").join(
+        teams.select("teamid", "yearid", "franchid"), ["teamid", "yearid"], "left")
+    split = ["lgid", "franchid", "decade"]
+    players = rows.withColumn("decade", (F.floor(F.col("yearid") / 10) * 10).cast("int")).groupBy(
+        *split, "playerid").agg(*[M.sum_or_null(c).alias(c) for c in ("ab", "hits", "hr")])
+    return players.cube(*split).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(split, ("league", "franchise", "decade"))],
+        F.count_distinct("playerid").alias("players"), *[F.sum(c).alias(c) for c in ("ab", "hits", "hr")]).select(
+        "by_league", "by_franchise", "by_decade", *split, "players", "ab", "hits", "hr",
+        M.batting_avg().alias("batting_avg"))
+
+
+def talent_flow(stints: DataFrame, teams: DataFrame) -> DataFrame:
+    """Franchises ranked by the hitters who move to them; a move from a sought-after franchise counts for more.
+
+    A move between franchises weighs the hits of the stint left behind. A
+    franchise passes 85 % of its score on along its moves, in proportion to their
+    weight, or evenly to all if nobody left it; the rest is shared evenly. Spark
+    sums the moves; what is left has a row per pair of franchises at most, and
+    one task iterates over it until the scores stand still.
+    """
+    rows = stints.join(teams.select("teamid", "yearid", "franchid"), ["teamid", "yearid"]).where(F.col("franchid").isNotNull())
+    career = Window.partitionBy("playerid").orderBy("yearid", "stint")
+    moves = rows.select("franchid", F.lead("franchid").over(career).alias("next"),
+                        F.greatest(F.coalesce(F.col("hits").cast("long"), F.lit(0)), F.lit(0)).alias("hits"))
+    # Stints with the same franchise next, or none, keep the franchise in the table.
+    weights = moves.groupBy("franchid", "next").agg(F.sum("hits").alias("hits"))
+
+    def rank(flow: pd.DataFrame) -> pd.DataFrame:
+        names = sorted(set(flow["franchid"]))
+        place = {name: i for i, name in enumerate(names)}
+        flow = flow[flow["next"].notna() & (flow["next"] != flow["franchid"])]
+        source, target = flow["franchid"].map(place).to_numpy(int), flow["next"].map(place).to_numpy(int)
+        hits, n = flow["hits"].to_numpy(), len(names)
+        lost = np.bincount(source, hits, n)
+        share = hits / np.where(lost > 0, lost, 1)[source]
+        score, before = np.full(n, 1 / n), np.zeros(n)
+        for _ in range(300):  # each step leaves at most 85 % of the error
+            if np.array_equal(score, before):
+                break
+            before = score
+            score = 0.15 / n + 0.85 * (score[lost == 0].sum() / n + np.bincount(target, score[source] * share, n))
+        return pd.DataFrame({"franchid": names, "hits_in": np.bincount(target, hits, n).astype(int),
+                             "hits_out": lost.astype(int), "score": score})
+
+    return weights.groupBy().applyInPandas(rank, "franchid string, hits_in long, hits_out long, score double")
+
+
 def franchise_relocations(teams: DataFrame, franchises: DataFrame) -> DataFrame:
     """The team codes each franchise used, numbered by first season then code."""
     spans = teams.groupBy("franchid", "teamid").agg(
@@ -178,6 +235,14 @@ def run_franchise_season_leaders(spark: SparkSession, data_dir: str) -> DataFram
                                     read_source(spark, data_dir, "franchises"))
 
 
+def run_batting_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batting_subtotals(clean_stints(read_source(spark, data_dir, "batting")), read_source(spark, data_dir, "teams"))
+
+
+def run_franchise_talent_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return talent_flow(clean_stints(read_source(spark, data_dir, "batting")), read_source(spark, data_dir, "teams"))
+
+
 def run_franchise_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return franchise_relocations(read_source(spark, data_dir, "teams"),
                                  read_source(spark, data_dir, "franchises"))
@@ -245,6 +310,17 @@ SELECT a.franchid, f.franchname, f.active, a.first_year, a.last_year, a.seasons,
 FROM a LEFT JOIN franchises f USING (franchid)
 """
 
+BATTING_SUBTOTALS_SQL = f"""
+WITH s AS (
+  SELECT s.playerid, s.lgid, t.franchid, s.yearid // 10 * 10 AS decade, s.ab, s.hits, s.hr
+  FROM ({CLEAN_STINTS_SQL}) s LEFT JOIN teams t ON s.teamid = t.teamid AND s.yearid = t.yearid
+)
+SELECT grouping(lgid) = 0 AS by_league, grouping(franchid) = 0 AS by_franchise, grouping(decade) = 0 AS by_decade,
+       lgid, franchid, decade, count(DISTINCT playerid) AS players, sum(ab) AS ab, sum(hits) AS hits, sum(hr) AS hr,
+       sum(hits) / nullif(sum(ab), 0) AS batting_avg
+FROM s GROUP BY CUBE (lgid, franchid, decade)
+"""
+
 FRANCHISE_RELOCATIONS_SQL = """
 WITH s AS (SELECT franchid, teamid, min(yearid) AS first_year, max(yearid) AS last_year
            FROM teams GROUP BY franchid, teamid)
