@@ -25,11 +25,17 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from seasonstats.llm.documents import read_table
 from seasonstats.llm.tokens import TABLE_SIZE, slices, tokenizer_file
 
 _NEVER = 1 << 60
+#: Characters beyond Latin, Greek, Cyrillic and general punctuation.
+_RARE = re.compile("[^\x00-\u024f\u0370-\u0373\u0376-\u0377\u037b-\u03ff\u0400-\u0481\u2010-\u2027\u20ac]").search
+
+#: Latin letters, then ASCII punctuation: at most one word and one run of signs.
+_SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@[-`{-~]*)").fullmatch
 
 
 def byte_letters() -> list[str]:
@@ -53,6 +59,8 @@ class WordBpe:
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
+        # Which signs are letters depends on the edition of Unicode, so the library itself splits rare ones.
+        self.library = Tokenizer.from_file(path)
         self.letters = byte_letters()
         self.longest = max(map(len, self.vocab))
         self.rank = {(a, b): i for i, (a, b) in enumerate(model["merges"])}
@@ -60,6 +68,8 @@ class WordBpe:
         self.edges: tuple[dict, dict] = ({}, {})
         self.apart: dict[tuple[str, str], bool] = {}
         self.table: dict[bytes, str] = {}
+        self.words: dict[str, str] = {}
+        self.texts: dict[str, str] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The symbols that stood at one end of ``token`` while it was merged, each with the
@@ -127,37 +137,56 @@ class WordBpe:
 
     def _split(self, chunk: str) -> list[tuple[str, bool]]:
         """The words (in byte letters) and special tokens of a chunk without white space."""
+        simple = _SIMPLE(chunk)
+        if simple and chunk not in self.special:
+            return [(self._in_letters(piece), False) for piece in (simple[1].lower(), simple[2]) if piece]
         out = []
         for part in self.cut_special(chunk):
             if part in self.special:
                 out.append((part, True))
+            elif part and _RARE(part):
+                text = self.library.normalizer.normalize_str(part)
+                out += [(piece, False) for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
             elif part:
                 text = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-                out += [("".join([self.letters[b] for b in piece.encode()]), False) for piece in self.pieces(text)]
+                out += [(self._in_letters(piece), False) for piece in self.pieces(text)]
         return out
 
+    def _in_letters(self, text: str) -> str:
+        # Printable ASCII stands for itself.
+        return text if text.isascii() and text.isprintable() else "".join([self.letters[b] for b in text.encode()])
+
     def _learn(self, chunks: set[bytes]) -> None:
         split = {c: self._split(c.decode()) for c in chunks}
-        tokens = dict(self.encode_words(w for x in split.values() for w, special in x if not special))
+        new = {w for words in split.values() for w, special in words if not special}.difference(self.words)
+        for word, tokens in self.encode_words(new):
+            self.words[word] = " ".join([str(self.vocab[t]) for t in tokens])
         for chunk, words in split.items():
-            own = [t for w, special in words for t in ([w] if special else tokens[w])]
-            ids = [self.special[t] if t in self.special else self.vocab[t] for t in own]
-            self.table[chunk] = " ".join(map(str, ids))
+            ids = " ".join([str(self.special[w]) if special else self.words[w] for w, special in words])
+            self.table[chunk] = ids
+            if ids not in self.texts:
+                self.texts[ids] = self.decode(ids)
 
     def decode(self, ids: str) -> str:
         """The tokens that ids (decimal numbers joined by spaces) stand for, joined by spaces."""
         return " ".join(map(self.token_of.__getitem__, ids.split()))
 
-    def encode(self, texts: list[str | None]) -> list[str]:
-        """For each text its ids, as decimal numbers joined by spaces."""
+    def decode_parts(self, parts: list[str]) -> str:
+        """As ``decode`` of all parts in a row, for parts that ``encode`` gave; each distinct one was decoded once."""
+        return " ".join(map(self.texts.__getitem__, parts))
+
+    def encode(self, texts: list[str | None]) -> list[list[str]]:
+        """For each text the ids of its chunks in order, as decimal numbers joined by spaces."""
         if len(self.table) > TABLE_SIZE // 2:
             self.table.clear()
             self.apart.clear()
+            self.words.clear()
+            self.texts.clear()
         chunks = [(text or "").encode().split() for text in texts]
         new = set().union(*chunks).difference(self.table)
         if new:
             self._learn(new)
-        return [" ".join(filter(None, map(self.table.__getitem__, own))) for own in chunks]
+        return [[*filter(None, map(self.table.__getitem__, own))] for own in chunks]
 
 
 _encoders: dict[str, WordBpe] = {}
@@ -199,9 +228,9 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts):
-                ids = encoder.encode(texts[a:b])
+                parts = encoder.encode(texts[a:b])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array,
-                                    "ids": ids, "decoded": [encoder.decode(x) for x in ids]})
+                                    "ids": [" ".join(x) for x in parts], "decoded": [encoder.decode_parts(x) for x in parts]})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
         run, "doc_id long, ids string, decoded string")

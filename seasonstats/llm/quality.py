@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.llm.documents import SPACES, read_table, words
+from seasonstats.llm.documents import SPACES, put_back, read_table, set_aside, words
 from seasonstats.session import materialize
 
 MIN_WORDS = 10
@@ -182,8 +182,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Data
     """
     small = materialize(measure(docs.select("doc_id", "text", stratum)).drop("text"), "quality_measures")
     cutoffs = materialize(fit_cutoffs(small, labels, stratum), "quality_cutoffs")
-    return judge(measure(docs), cutoffs, stratum).where("_kept").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    used = ("text", stratum)
+    return put_back(judge(measure(set_aside(docs, *used)), cutoffs, stratum).where("_kept"), docs, *used)
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.llm.documents import read_table
+from seasonstats.llm.documents import put_back, read_table, set_aside
 from seasonstats.llm.hashing import hashed_documents, sliding, window_hashes
 from seasonstats.llm.steps import save_step
 from seasonstats.llm.tokens import slices
@@ -133,8 +133,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, follows the new text. Documents without a
     repeat are left as they are.
     """
+    used = ("doc_id", "text", "n_chars")
     repeats = find_repeats(docs)
-    versions = docs.withColumn("_version", F.xxhash64(F.col("text").cast("string")))
+    versions = set_aside(docs, *used).withColumn("_version", F.xxhash64(F.col("text").cast("string")))
     touched = versions.join(repeats.withColumnRenamed("version", "_version"), ["doc_id", "_version"], "left_semi")
     new = drop_repeats(touched, repeats, spaces=True).groupBy("doc_id", F.col("version").alias("_version")) \
         .agg(F.first("text").alias("_new"))
@@ -142,7 +143,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         size = F.length("_new").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.coalesce(size, "n_chars")
-    return versions.join(new, ["doc_id", "_version"], "left").withColumns(columns).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return put_back(versions.join(new, ["doc_id", "_version"], "left").withColumns(columns), docs, *used)
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.llm.documents import read_table
+from seasonstats.llm.documents import put_back, read_table, set_aside
 from seasonstats.llm.hashing import hashed_documents, mix, window_hashes
 from seasonstats.llm.steps import save_step
 from seasonstats.operators.graph import connected_components
@@ -303,11 +303,32 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links).select(F.col("node").alias("doc_id"), "component")
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with ids under which no two different texts are found.
+
+    Of an id's texts the one with the smallest hash keeps it. The others get a
+    large number made from their hash, which comes after any usual id.
+    """
+    version = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    shared = save_step(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.min(version).alias("_first"), F.max(version).alias("_last")).where("_first < _last").drop("_last"), "shared_ids")
+    own = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id", version), 2))
+    return docs.join(shared, "doc_id", "left").withColumn("_id", F.col("doc_id").cast("long")).withColumn(
+        "_id", F.when(version != F.col("_first"), own).otherwise(F.col("_id"))).drop("_first")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their group, and rows without one; columns unchanged."""
-    gone = find_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(save_step(gone, "near_duplicates"), "doc_id", "left_anti").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    """The documents with the smallest ``doc_id`` of their group, and rows without one; columns unchanged.
+
+    Different texts that share a ``doc_id`` are documents of their own: a near
+    copy among them goes, and the others stay.
+    """
+    used = ("doc_id", "text")
+    named = _one_text_per_id(set_aside(docs, *used))
+    # Without nulls: pandas would round large ids that share a batch with one.
+    gone = find_groups(named.where(F.col("_id").isNotNull()).select(F.col("_id").alias("doc_id"), "text")).where(
+        F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id"))
+    return put_back(named.join(save_step(gone, "near_duplicates"), "_id", "left_anti"), docs, *used)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
