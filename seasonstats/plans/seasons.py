@@ -227,6 +227,20 @@ def yearly_analytics_job(spark: SparkSession, table_path: str, output_path: str)
     return write_table(with_rates(seasons), output_path)
 
 
+def fill_rates_job(spark: SparkSession, fmt: str, source: dict[str, str], target: dict[str, str],
+                   mode: str = "append") -> None:
+    """Fill the analytics rates of a season table that a data source knows by options, not by a path.
+
+    ``source`` and ``target`` are the options of ``fmt`` that name the two tables,
+    such as a keyspace and a table. They may name the same one in a store that
+    replaces rows by key when they are appended. Overwriting the table that is
+    being read is refused.
+    """
+    if source == target and mode == "overwrite":
+        raise ValueError("the filled table must not overwrite the one being read")
+    write_table(with_rates(read_table(spark, fmt=fmt, **source)), fmt=fmt, mode=mode, **target)
+
+
 def refresh_batting_avg_job(spark: SparkSession, table_path: str, output_path: str,
                             report_path: str) -> str:
     """Overwrite batting_avg with the rounded value, write the table and the text report.
