@@ -193,46 +193,40 @@ def _read_manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
         return None
 
 
-def current_table(spark: SparkSession, state_dir: str) -> str | None:
-    """The season table of the last committed run, or None before the first."""
+def loaded_seasons(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The keyed season table that all committed runs of ``load_new_files`` have loaded."""
     manifest = _read_manifest(spark, state_dir)
-    if manifest is None:
-        return None
-    last = manifest.agg(F.max(F.struct("run_id", "table_path")).alias("m")).first()["m"]
-    return None if last is None else last["table_path"]
+    parts = [] if manifest is None else [r[0] for r in manifest.select("table_path").distinct().collect()]
+    if not parts:
+        return spark.createDataFrame([], STINT_SCHEMA)
+    return latest_by_key(spark.read.schema(STINT_SCHEMA).parquet(*parts))
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, state_dir: str) -> str | None:
-    """One incremental run: load batting files not loaded before into the stored table.
-
-    The manifest in ``state_dir`` records every loaded path with the table
-    version its run produced. New accepted rows merge with the stored table
-    under the collapse rule of the full load, so any split of the files into
-    runs, in any order, ends with the same table as one full load. The new
-    table version is written first and the manifest entry committed last: a
-    run that stops part-way leaves no entry, and its rerun loads the same
-    files again onto the same previous version. A run with no new file
-    changes nothing. Returns the current table path.
+    """One incremental run: load the batting files that no earlier run has loaded.
+
+    A run writes the seasons of its own files alone, as one part of the table;
+    ``loaded_seasons`` puts the parts together under the collapse rule of the full
+    load. Any split of the files into runs, in any order, therefore ends with the
+    same table as one full load. The manifest in ``state_dir`` records every
+    loaded path with its part and is written last: a run that stops part-way
+    leaves no entry, and its rerun loads the same files again. Returns the part's
+    path, or None if there was no new file.
     """
     manifest = _read_manifest(spark, state_dir)
-    previous = current_table(spark, state_dir)
     batting_lines = lines.where(F.col("path").contains(BATTING_LAYOUT.path_marker))
     if manifest is not None:
         batting_lines = batting_lines.join(manifest.select("path").distinct(), "path", "left_anti")
     new_paths = batting_lines.select("path").distinct()
     if new_paths.limit(1).count() == 0:
-        return previous
-    accepted = accepted_rows(parsed_batting(batting_lines), BATTING_LAYOUT)
-    if previous is not None:
-        accepted = read_table(spark, previous, SEASON_SCHEMA).select(*STINT_COLUMNS).unionByName(
-            accepted)
+        return None
     run_id = 0 if manifest is None else manifest.agg(F.coalesce(F.max("run_id") + 1, F.lit(0))).first()[0]
-    table = f"{state_dir}/tables/run-{run_id}-{uuid.uuid4().hex}"
-    write_table(latest_by_key(accepted), table)
+    part = f"{state_dir}/tables/run-{run_id}-{uuid.uuid4().hex}"
+    write_table(latest_by_key(accepted_rows(parsed_batting(batting_lines), BATTING_LAYOUT)), part)
     entries = new_paths.select(F.lit(run_id).cast("bigint").alias("run_id"), "path",
-                               F.lit(table).alias("table_path"))
+                               F.lit(part).alias("table_path"))
     entries.coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
-    return table
+    return part
 
 
 # ---------------------------------------------------------------------------
@@ -279,10 +273,8 @@ def run_incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     delivery = F.pmod(F.xxhash64("path"), F.lit(3))
     for latest in range(3):
-        table = load_new_files(spark, lines.where(delivery <= latest), state)
-    if table is None:
-        return spark.createDataFrame([], STINT_SCHEMA)
-    return read_table(spark, table, STINT_SCHEMA)
+        load_new_files(spark, lines.where(delivery <= latest), state)
+    return loaded_seasons(spark, state)
 
 
 # ---------------------------------------------------------------------------

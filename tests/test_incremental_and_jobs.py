@@ -37,10 +37,14 @@ def test_any_split_and_order_equals_full_load(spark, lines, full_load, batting_p
     state = str(tmp_path / "state")
     for i in range(len(paths)):
         arrived = lines.where(F.col("path").isin(list(paths[: i + 1])) | F.col("path").contains("/people/"))
-        table = loads.load_new_files(spark, arrived, state)
-    assert _rows(read_table(spark, table)) == full_load
+        part = loads.load_new_files(spark, arrived, state)
+        # Each run writes the seasons of its own new file and no others.
+        new = lines.where(F.col("path") == paths[i])
+        assert _rows(read_table(spark, part)) == _rows(seasons.latest_by_key(loads.mapped_stints(new).drop("path", "line_no")))
+    assert _rows(loads.loaded_seasons(spark, state)) == full_load
     # Rerunning with no new file changes nothing.
-    assert loads.load_new_files(spark, lines, state) == table
+    assert loads.load_new_files(spark, lines, state) is None
+    assert _rows(loads.loaded_seasons(spark, state)) == full_load
 
 
 def test_stopped_run_is_redone_without_doubling(spark, lines, full_load, batting_paths, tmp_path):
@@ -51,9 +55,8 @@ def test_stopped_run_is_redone_without_doubling(spark, lines, full_load, batting
     # manifest leaves an unreferenced folder; the next run loads those files again.
     orphan = f"{state}/tables/run-1-stopped"
     write_table(seasons.latest_by_key(loads.mapped_stints(lines).drop("path", "line_no")), orphan)
-    table = loads.load_new_files(spark, lines, state)
-    assert table != orphan
-    assert _rows(read_table(spark, table)) == full_load
+    assert loads.load_new_files(spark, lines, state) != orphan
+    assert _rows(loads.loaded_seasons(spark, state)) == full_load
 
 
 def test_yearly_analytics_job_refuses_to_overwrite_its_input(spark, small, tmp_path):
