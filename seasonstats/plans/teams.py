@@ -115,7 +115,7 @@ def talent_flow(stints: DataFrame, teams: DataFrame) -> DataFrame:
     sums the moves; what is left has a row per pair of franchises at most, and
     one task iterates over it until the scores stand still.
     """
-    rows = stints.join(teams.select("teamid", "yearid", "franchid"), ["teamid", "yearid"]).where(F.col("franchid").isNotNull())
+    rows = stints.join(teams.select("teamid", "yearid", "franchid").dropna(), ["teamid", "yearid"])
     career = Window.partitionBy("playerid").orderBy("yearid", "stint")
     moves = rows.select("franchid", F.lead("franchid").over(career).alias("next"),
                         F.greatest(F.coalesce(F.col("hits").cast("long"), F.lit(0)), F.lit(0)).alias("hits"))

@@ -73,7 +73,7 @@ def players_in_spans(sketches: DataFrame) -> DataFrame:
     """
     first = sketches.agg(F.min("yearid")).first()[0]
     if first is None:
-        return sketches.select(F.col("yearid").alias("from_year"), F.col("yearid").alias("to_year"), F.lit(0).cast("long").alias("players"))
+        return sketches.sparkSession.createDataFrame([], "from_year int, to_year int, players long")
     spans = sketches.withColumn("from_year", F.explode(F.sequence(F.lit(first), "yearid"))).join(
         sketches.select(F.col("yearid").alias("from_year")), "from_year", "left_semi")
     union = F.hll_union_agg("players").over(Window.partitionBy("from_year").orderBy("yearid"))

@@ -53,3 +53,8 @@ def test_any_order_of_arrival_ends_alike(spark, base, scratch):
     for part in (rows[:13], rows[10:25], rows[25:]):
         deliver(spark, f"{scratch}/parts", part)
     assert run(spark, base, f"{scratch}/parts", f"{scratch}/s2") == whole != set()
+
+
+def test_nothing_arrived(spark, base, scratch):
+    deliver(spark, f"{scratch}/in", [])
+    assert run(spark, base, f"{scratch}/in", f"{scratch}/state") == set()
