@@ -59,6 +59,11 @@ def is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and (doubled + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     end, at = 0, text.find("@")
     while at >= 0:
@@ -76,14 +81,14 @@ def by_pattern(text: str) -> list[Span]:
     """The spans that the patterns find, kind after kind. Matches that fail their check are passed over."""
     found = [("email", a, b) for a, b in _emails(text)]
     if _DIGIT(text):
-        found += [("ip", *m.span()) for m in _IP(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
+        found += [("ip", *m.span()) for m in _IP(text) if all(map(_is_byte, m[0].split(".")))]
         found += [("card", *m.span()) for m in _CARD(text) if m.end() - m.start() < 40 and is_card(m[0])]
         found += [("phone", *m.span()) for m in _PHONE(text) if 9 <= len(_digits(m[0])) <= 15]
     return found
 
 
 def features(word: str) -> list[str]:
-    """What the tagger sees of a word: its shape in detail and in outline, its number of digits, and short words themselves."""
+    """What the tagger sees of a word: its shape in detail and in outline, its digits, and short words themselves."""
     word = word[:80]
     shape = re.sub(r"[^\W\d_]+", "x", re.sub("[0-9]", "9", word))
     plain = word.strip("()[]{}<>,;:.!?\"'").lower()
