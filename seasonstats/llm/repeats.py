@@ -1,27 +1,35 @@
 """Removing long passages that an earlier document already has.
 
-A passage repeats when two documents share a window of ``WINDOW`` words. Windows
-are compared by 64-bit hashes, and most are ruled out before they are shuffled:
-
-1. Of the runs of ``PREFIX`` words in a window, the one with the smallest hash
-   stands for it. Equal windows have equal ones, and neighbouring windows mostly
-   share theirs, so a text has few. Those that a single document holds are
-   dropped, and their windows with them.
-2. The windows left are grouped by the hash of all their words.
-3. The document with the smallest ``doc_id`` keeps the passage. Elsewhere all
-   words of the window go; overlapping windows join up to maximal repeats.
-
-Groups are summed up before they are shuffled; the join back moves one row per
-window left, so a passage that very many documents have makes one task larger.
+A passage repeats when two documents share a window of ``WINDOW`` words. All
+windows of a corpus, as paths from a root, make up its suffix tree cut at that
+depth. The tree is never built whole. It is split by prefixes into subtrees that
+fit in memory:
+
+1. A window belongs to the subtree of its prefix: of the runs of ``PREFIX`` words
+   in it, the one with the smallest hash. Equal windows have equal prefixes.
+   Neighbouring windows mostly share theirs, so they travel together as one piece
+   of text. Subtrees that a single document has are dropped before that.
+2. Where a prefix has more than ``SUBTREE`` windows, it is lengthened to the whole
+   window. Such a subtree is a single path, known by a 128-bit digest of its
+   words, and needs no text: its first document is found by summing up.
+3. All other subtrees are built from their pieces. Nodes are numbered level by
+   level, by comparing words and not hashes, down to the depth of a window.
+   Nodes there with several documents are the repeats.
+
+The document with the smallest ``doc_id`` keeps the passage. Elsewhere all words
+of the window go; overlapping windows join up to maximal repeats.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +40,12 @@ from seasonstats.llm.tokens import slices
 
 WINDOW = 50
 PREFIX = 8
+#: The most windows of a subtree that is built in memory.
+SUBTREE = 1 << 16
+#: Words of the subtrees that are built at once.
+_AT_ONCE = 1 << 20
+#: Into how many parts the documents of one path are dealt.
+_PARTS = 32
 
 
 def _prefixes(words: np.ndarray, window: int) -> np.ndarray:
@@ -53,45 +67,147 @@ def _in_parts(columns: list[str], rows: Iterator[tuple], size: int = 1 << 18) ->
         yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that several documents hold, with the smallest of these."""
-    return rows.groupBy(key).agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")) \
-        .where(F.col("_first") < F.col("_last")).select(key, "_first")
+def _pieces(text: bytes, prefixes: np.ndarray, known: np.ndarray, long: np.ndarray, window: int) -> Iterator[tuple]:
+    """``start, prefix, path, piece`` of a document's windows in the subtrees ``known``.
+
+    Consecutive windows of a subtree are one piece, with its words joined by one
+    space. Under a prefix in ``long`` each window is by itself, with its digest as
+    ``path`` instead of the text.
+    """
+    words = text.split()
+    plain = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1)
+    begins = np.concatenate([[0], ends[:-1]])
+    alone = np.isin(prefixes, long)
+    for at in np.flatnonzero(alone).tolist():
+        digest = blake2b(plain[begins[at]:ends[at + window - 1] - 1], digest_size=16).digest()
+        yield at, None, digest, None
+    inside = np.isin(prefixes, known) & ~alone
+    new = np.concatenate([[True], prefixes[1:] != prefixes[:-1]])
+    firsts = np.flatnonzero(inside & new)
+    lasts = np.flatnonzero(inside & np.concatenate([new[1:], [True]]))
+    for first, last in zip(firsts.tolist(), lasts.tolist()):
+        yield first, int(prefixes[first].view(np.int64)), None, plain[begins[first]:ends[last + window - 1] - 1]
+
+
+def first_holders(pieces: list[bytes], docs: np.ndarray, window: int) -> list[np.ndarray]:
+    """For each window of each piece the smallest of ``docs`` that has it.
+
+    Builds the suffix tree of the pieces level by level: a node at depth d is the
+    number shared by all positions whose next d words are the same. Depths double,
+    as two nodes one after the other name the node that spans both.
+    """
+    split = pc.split_pattern(pa.array(pieces, pa.large_binary()), b" ")
+    lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+    nodes = split.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    depth = 1
+    while depth < window:
+        step = min(depth, window - depth)
+        nodes = pd.factorize(nodes[:-step] * (nodes.max() + 1) + nodes[step:])[0]
+        depth += step
+    # Windows across the border of two pieces are no windows of a text.
+    counts = lengths - window + 1
+    ends = np.cumsum(counts)
+    starts = np.arange(ends[-1]) + np.repeat(np.cumsum(lengths) - lengths - ends + counts, counts)
+    leaves = nodes[starts]
+    first = np.full(nodes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, leaves, np.repeat(docs, counts))
+    return np.split(first[leaves], ends[:-1])
+
+
+def _repeats_in_subtrees(pieces: DataFrame, window: int) -> DataFrame:
+    """``doc_id, version, starts`` of the windows that an earlier document has, one row per piece with any."""
+    def repeated(held: pd.DataFrame) -> pd.DataFrame:
+        docs = held["doc_id"].to_numpy()
+        first = first_holders(held["piece"].tolist(), docs, window)
+        starts = [at + np.flatnonzero(x < doc) for at, x, doc in zip(held["start"], first, docs)]
+        out = held[["doc_id", "version"]].assign(starts=starts)
+        return out[[len(x) > 0 for x in starts]]
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, words = [], 0
+        for batch in batches:
+            held.append(batch)
+            words += batch["piece"].map(len).sum() // 6
+            if words >= _AT_ONCE:
+                whole = pd.concat(held, ignore_index=True)
+                # The last subtree may go on in the next batch.
+                open_ = whole["prefix"] == whole["prefix"].iloc[-1]
+                if not open_.all():
+                    yield repeated(whole[~open_])
+                held = [whole[open_]]
+                words = held[0]["piece"].map(len).sum() // 6
+        if held:
+            yield repeated(pd.concat(held, ignore_index=True))
+
+    return pieces.where(F.col("piece").isNotNull()).select("prefix", "doc_id", "version", "start", "piece") \
+        .repartition("prefix").sortWithinPartitions("prefix") \
+        .mapInPandas(run, "doc_id long, version long, starts array<int>")
+
+
+def _repeats_on_paths(pieces: DataFrame) -> DataFrame:
+    """As ``_repeats_in_subtrees``, for windows that are known by their digests."""
+    alone = pieces.where(F.col("path").isNotNull()).select("path", "doc_id", "version", "start")
+    shared = alone.groupBy("path").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")) \
+        .where(F.col("_first") < F.col("_last")) \
+        .select("path", "_first", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("_part"))
+    dealt = alone.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)).cast("int"))
+    return dealt.join(shared, ["path", "_part"]).where(F.col("doc_id") > F.col("_first")) \
+        .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
 
-def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+
+def find_repeats(docs: DataFrame, window: int = WINDOW, subtree: int = SUBTREE) -> DataFrame:
     """``doc_id, version, starts``: the windows of each document that start in an earlier one too.
 
     Documents without any are left out, and so are rows without a ``doc_id`` or
     with fewer words than a window. Rows that repeat a ``doc_id`` are one
     document and take nothing from each other; ``version``, a hash of the text,
-    tells which of its texts the windows are in.
+    tells which of its texts the windows are in. ``subtree`` is the most windows
+    that are compared in memory together.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _in_parts(["doc_id", "prefix"], (
-            (row.doc_id, np.unique(_prefixes(words, window)).view(np.int64))
-            for row, words in hashed_documents(batches) if len(words) >= window))
+        def counted() -> Iterator[tuple]:
+            for row, words in hashed_documents(batches):
+                if len(words) >= window:
+                    found, n = np.unique(_prefixes(words, window), return_counts=True)
+                    yield row.doc_id, found.view(np.int64), n
+        yield from _in_parts(["doc_id", "prefix", "n"], counted())
 
     # Hashes are recomputed on both sides of the join: cheaper than storing them.
-    held = save_step(texts.mapInPandas(prefixes, "doc_id long, prefix long"), "repeat_prefixes")
-    branches = save_step(held.join(_shared(held, "prefix"), "prefix").groupBy("doc_id").agg(
-        F.collect_set("prefix").alias("prefixes")), "repeat_branches")
+    held = save_step(texts.mapInPandas(prefixes, "doc_id long, prefix long, n long"), "repeat_prefixes")
+    shared = held.groupBy("prefix").agg(
+        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.sum("n").alias("_n")) \
+        .where(F.col("_first") < F.col("_last")).select("prefix", (F.col("_n") > subtree).alias("_long"))
+    branches = save_step(held.join(shared, "prefix").groupBy("doc_id").agg(
+        F.collect_set("prefix").alias("known"),
+        F.collect_set(F.when(F.col("_long"), F.col("prefix"))).alias("long")), "repeat_branches")
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def below() -> Iterator[tuple]:
-            for row, words in hashed_documents(batches):
-                shared = np.isin(_prefixes(words, window), np.asarray(row.prefixes, dtype=np.int64).view(np.uint64))
-                at = np.flatnonzero(shared)
-                yield (row.doc_id, np.full(len(at), row.version), window_hashes(words, window)[at].view(np.int64),
-                       at.astype(np.int32))
-        yield from _in_parts(["doc_id", "version", "path", "start"], below())
-
-    nodes = save_step(texts.withColumn("version", F.xxhash64("text")).join(branches, "doc_id").mapInPandas(
-        windows, "doc_id long, version long, path long, start int"), "repeat_nodes")
-    return save_step(nodes.join(_shared(nodes, "path"), "path").where(F.col("doc_id") > F.col("_first"))
-                     .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")), "repeats")
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            columns = dict(zip(["doc_id", "version", "start", "prefix", "path", "piece"], zip(*rows)))
+            # Prefixes need all 64 bits, which a column with nulls has only as Int64.
+            return pd.DataFrame(columns | {"prefix": pd.array(columns["prefix"], dtype="Int64")})
+
+        rows = []
+        for row, words in hashed_documents(batches):
+            if len(words) < window:
+                continue
+            known, long = (np.asarray(x, dtype=np.int64).view(np.uint64) for x in (row.known, row.long))
+            for piece in _pieces(row.text.encode(), _prefixes(words, window), known, long, window):
+                rows.append((row.doc_id, row.version, *piece))
+                if len(rows) == 20_000:
+                    yield table(rows)
+                    rows = []
+        if rows:
+            yield table(rows)
+
+    pieces = save_step(texts.withColumn("version", F.xxhash64("text")).join(branches, "doc_id").mapInPandas(
+        cut, "doc_id long, version long, start int, prefix long, path binary, piece binary"), "repeat_pieces")
+    found = _repeats_in_subtrees(pieces, window).unionByName(_repeats_on_paths(pieces))
+    return save_step(found.groupBy("doc_id", "version").agg(
+        F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")), "repeats")
 
 
 def drop_repeats(docs: DataFrame, repeats: DataFrame, window: int = WINDOW, spaces: bool = False) -> DataFrame:

@@ -100,6 +100,24 @@ def test_small_sets_meet_by_subsets():
     assert 3 <= similar.boundary(1.0) <= 12 and similar.boundary(50.0) > similar.boundary(1.0)
 
 
+@pytest.mark.parametrize("subtree", [repeats.SUBTREE, 40, 0])
+def test_subtrees_of_any_size_find_the_same_repeats(docs, subtree):
+    own = {i: words(t) for i, t in TEXTS}
+    first = {}
+    for i in sorted(own):
+        for k in range(len(own[i]) - 49):
+            first.setdefault(tuple(own[i][k:k + 50]), i)
+    expected = {i: {k for k in range(len(w) - 49) if first[tuple(w[k:k + 50])] < i} for i, w in own.items()}
+    found = {r.doc_id: set(r.starts) for r in repeats.find_repeats(docs, subtree=subtree).collect()}
+    assert found == {i: starts for i, starts in expected.items() if starts}
+
+
+def test_nodes_are_told_apart_by_their_words():
+    pieces = [b"a b c d", b"b c d e f", b"a b c", b"c d e"]
+    found = repeats.first_holders(pieces, np.array([4, 3, 2, 9]), 3)
+    assert [x.tolist() for x in found] == [[2, 3], [3, 3, 3], [2], [3]]
+
+
 def test_repeated_passages(docs, nothing):
     first, own = {}, {i: words(t) for i, t in TEXTS}
     for i in sorted(own):
