@@ -39,9 +39,12 @@ def _name(speaker: Column) -> Column:
 def rotate_speakers(turns: DataFrame) -> DataFrame:
     """Render ``conv_id, turn, role, text`` once for each participant of a conversation.
 
-    Returns ``conv_id, speaker, turn, segment, trained``: the segments of a
-    (conv_id, speaker), in order of ``turn``, make up the rendering, and those
-    with ``trained`` are the speaker's own. ``speaker`` is the role as given.
+    Returns ``conv_id, speaker, turn, segment, trained, trained_from``: the
+    segments of a (conv_id, speaker), in order of ``turn``, make up the rendering,
+    and those with ``trained`` are the speaker's own. Of these, the characters from
+    ``trained_from`` on are what the assistant learns to write: its words and the
+    mark that ends them, but not the turn's head. It is null for all other
+    segments. ``speaker`` is the role as given.
     Null texts give empty turns, null and empty roles one participant named
     ``unknown``, and null ``conv_id`` values one
     conversation. Repeated rows give repeated turns. A conversation of system
@@ -55,8 +58,10 @@ def rotate_speakers(turns: DataFrame) -> DataFrame:
     head = F.when(F.col("_role") == SYSTEM, F.lit(SYSTEM)).when(trained, F.lit("assistant")) \
         .otherwise(F.concat(F.lit("user name="), _name(F.col("_role"))))
     segment = F.concat(F.lit(OPEN), head, F.lit("\n"), _plain(F.col("text")), F.lit(CLOSE + "\n"))
+    own_words = F.when(trained, F.lit(len(f"{OPEN}assistant\n")))
     return named.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
-        "conv_id", "speaker", "turn", segment.alias("segment"), trained.alias("trained"))
+        "conv_id", "speaker", "turn", segment.alias("segment"), trained.alias("trained"),
+        own_words.alias("trained_from"))
 
 
 def join_turns(rendered: DataFrame) -> DataFrame:
@@ -64,12 +69,12 @@ def join_turns(rendered: DataFrame) -> DataFrame:
 
     Spans are (start, end) in characters. A rendering must fit in memory.
     """
-    turns = F.array_sort(F.collect_list(F.struct("turn", "segment", "trained")))
+    turns = F.array_sort(F.collect_list(F.struct("turn", "segment", "trained", "trained_from")))
     whole = rendered.groupBy("conv_id", "speaker").agg(turns.alias("_turns"))
-    # Starts with an empty span, which the final slice drops.
+    # Starts with an empty span, which the final filter drops.
     first = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(False).alias("own")))
     spans = F.aggregate("_turns", first, lambda done, t: F.concat(done, F.array(F.struct(
-        F.element_at(done, -1)["end"].alias("start"),
+        (F.element_at(done, -1)["end"] + F.coalesce(t["trained_from"], F.lit(0))).alias("start"),
         (F.element_at(done, -1)["end"] + F.length(t["segment"])).alias("end"), t["trained"].alias("own")))))
     own = F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     return whole.select("conv_id", "speaker", F.array_join("_turns.segment", "").alias("text"), own.alias("trained"))
