@@ -53,6 +53,12 @@ def _prefixes(words: np.ndarray, window: int) -> np.ndarray:
     return sliding(np.minimum, window_hashes(words, PREFIX), window - PREFIX + 1)
 
 
+def _runs(prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of windows with the same prefix begins, and how many they are."""
+    firsts = np.flatnonzero(np.concatenate([[True], prefixes[1:] != prefixes[:-1]]))
+    return firsts, np.diff(firsts, append=len(prefixes))
+
+
 def _in_parts(columns: list[str], rows: Iterator[tuple], size: int = 1 << 18) -> Iterator[pd.DataFrame]:
     """Rows of a number and arrays of equal length, as tables of about ``size`` lines."""
     held, lines = [], 0
@@ -74,20 +80,23 @@ def _pieces(text: bytes, prefixes: np.ndarray, known: np.ndarray, long: np.ndarr
     space. Under a prefix in ``long`` each window is by itself, with its digest as
     ``path`` instead of the text.
     """
+    firsts, sizes = _runs(prefixes)
+    found = prefixes[firsts]
+    wanted = np.flatnonzero(np.isin(found, known))
+    if not len(wanted):
+        return
     words = text.split()
     plain = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1)
     begins = np.concatenate([[0], ends[:-1]])
-    alone = np.isin(prefixes, long)
-    for at in np.flatnonzero(alone).tolist():
-        digest = blake2b(plain[begins[at]:ends[at + window - 1] - 1], digest_size=16).digest()
-        yield at, None, digest, None
-    inside = np.isin(prefixes, known) & ~alone
-    new = np.concatenate([[True], prefixes[1:] != prefixes[:-1]])
-    firsts = np.flatnonzero(inside & new)
-    lasts = np.flatnonzero(inside & np.concatenate([new[1:], [True]]))
-    for first, last in zip(firsts.tolist(), lasts.tolist()):
-        yield first, int(prefixes[first].view(np.int64)), None, plain[begins[first]:ends[last + window - 1] - 1]
+    for k, alone in zip(wanted.tolist(), np.isin(found[wanted], long).tolist()):
+        first, last = int(firsts[k]), int(firsts[k] + sizes[k]) - 1
+        if alone:
+            for at in range(first, last + 1):
+                digest = blake2b(plain[begins[at]:ends[at + window - 1] - 1], digest_size=16).digest()
+                yield at, None, digest, None
+        else:
+            yield first, int(found[k].view(np.int64)), None, plain[begins[first]:ends[last + window - 1] - 1]
 
 
 def first_holders(pieces: list[bytes], docs: np.ndarray, window: int) -> list[np.ndarray]:
@@ -119,10 +128,16 @@ def _repeats_in_subtrees(pieces: DataFrame, window: int) -> DataFrame:
     """``doc_id, version, starts`` of the windows that an earlier document has, one row per piece with any."""
     def repeated(held: pd.DataFrame) -> pd.DataFrame:
         docs = held["doc_id"].to_numpy()
-        first = first_holders(held["piece"].tolist(), docs, window)
-        starts = [at + np.flatnonzero(x < doc) for at, x, doc in zip(held["start"], first, docs)]
-        out = held[["doc_id", "version"]].assign(starts=starts)
-        return out[[len(x) > 0 for x in starts]]
+        # Copies have the same pieces: each enters the tree once, for the first of its documents.
+        same, pieces = pd.factorize(held["piece"])
+        earliest = np.full(len(pieces), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, same, docs)
+        first = first_holders(list(pieces), earliest, window)
+        lowest = np.array([x.min() for x in first])
+        later = np.flatnonzero(lowest[same] < docs)
+        out = held[["doc_id", "version"]].iloc[later]
+        return out.assign(starts=[at + np.flatnonzero(first[k] < doc) for at, k, doc in zip(
+            held["start"].to_numpy()[later], same[later], docs[later])])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, words = [], 0
@@ -171,8 +186,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, subtree: int = SUBTREE)
         def counted() -> Iterator[tuple]:
             for row, words in hashed_documents(batches):
                 if len(words) >= window:
-                    found, n = np.unique(_prefixes(words, window), return_counts=True)
-                    yield row.doc_id, found.view(np.int64), n
+                    found = _prefixes(words, window)
+                    firsts, sizes = _runs(found)
+                    yield row.doc_id, found[firsts].view(np.int64), sizes
         yield from _in_parts(["doc_id", "prefix", "n"], counted())
 
     # Hashes are recomputed on both sides of the join: cheaper than storing them.
