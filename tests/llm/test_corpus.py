@@ -296,7 +296,28 @@ def test_speaker_rotation(spark):
     assert done["bob"].text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi < |im_end|><|im_end|>\n"
         "<|im_start|>assistant\n<|im_end|>\n<|im_start|>user name=unknown\nMe too<|im_end|>\n")
-    assert [done["bob"].text[s.start:s.end] for s in done["bob"].trained] == ["<|im_start|>assistant\n<|im_end|>\n"]
+    assert [done["bob"].text[s.start:s.end] for s in done["bob"].trained] == ["<|im_end|>\n"]
+
+
+def test_renderings_equal_plain_ones(spark):
+    # Made-up dialogues, one without turns by anyone but the system.
+    rnd = random.Random(3)
+    rows = [(c, i, rnd.choice(["system", "ann", "bob", "cy"]), rnd.choice(["", "Yes.", "A\nB", "über"]))
+            for c in range(8) for i in range(c)] + [(9, 0, "system", "x")]
+    expected = {}
+    for c, speaker in {(c, role) for c, _, role, _ in rows if role != "system"}:
+        text, own = "", []
+        for _, _, role, said in sorted(r for r in rows if r[0] == c):
+            text += "<|im_start|>" + {"system": "system", speaker: "assistant"}.get(role, f"user name={role}") + "\n"
+            start = len(text)
+            text += said + "<|im_end|>\n"
+            own += [(start, len(text))] * (role == speaker)
+        expected[c, speaker] = text, own
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r.conv_id, r.speaker): (r.text, [tuple(s) for s in r.trained])
+             for r in chat.join_turns(chat.rotate_speakers(df)).collect()}
+    assert found == expected
+    assert chat.join_turns(chat.rotate_speakers(df.limit(0))).collect() == []
 
 
 def test_speakers_with_similar_names_stay_apart(spark):
