@@ -136,8 +136,10 @@ def _repeats_in_subtrees(pieces: DataFrame, window: int) -> DataFrame:
         lowest = np.array([x.min() for x in first])
         later = np.flatnonzero(lowest[same] < docs)
         out = held[["doc_id", "version"]].iloc[later]
-        return out.assign(starts=[at + np.flatnonzero(first[k] < doc) for at, k, doc in zip(
-            held["start"].to_numpy()[later], same[later], docs[later])])
+        starts = [at + np.flatnonzero(first[k] < doc) for at, k, doc in zip(
+            held["start"].to_numpy()[later], same[later], docs[later])]
+        # Without a type, a column of no lists would be one of numbers.
+        return out.assign(starts=pd.Series(starts, index=out.index, dtype=object))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, words = [], 0

@@ -118,6 +118,14 @@ def test_nodes_are_told_apart_by_their_words():
     assert [x.tolist() for x in found] == [[2, 3], [3, 3, 3], [2], [3]]
 
 
+def test_passages_shorter_than_a_window_are_no_repeats(documents):
+    # Made-up words: the documents share runs of 30 words, never 50.
+    shared = " ".join(f"s{i}" for i in range(30))
+    df = documents([(d, " ".join([*(f"a{d}x{i}" for i in range(15)), shared, *(f"b{d}x{i}" for i in range(15))]))
+                    for d in range(6)])
+    assert repeats.find_repeats(df).collect() == []
+
+
 def test_repeated_passages(docs, nothing):
     first, own = {}, {i: words(t) for i, t in TEXTS}
     for i in sorted(own):
