@@ -36,13 +36,14 @@ def established_profiles(career: DataFrame, min_ab: int = 1000) -> DataFrame:
 
     Means and population standard deviations come from one aggregate; only
     those ten numbers reach the Spark driver, as literals for the
-    standardizing projection.
+    standardizing projection. The raw profiles are written once, so that
+    neither the aggregate nor later passes total the careers again.
     """
-    rows = career.where(
+    rows = materialize(career.where(
         (F.col("ab") >= min_ab) & F.col("batting_avg").isNotNull() & F.col("slg").isNotNull()
         & F.col("obp").isNotNull() & F.col("hr").isNotNull() & F.col("bb").isNotNull()
     ).select("playerid", "batting_avg", "slg", "obp",
-             (F.col("hr") / F.col("ab")).alias("hr_rate"), (F.col("bb") / F.col("ab")).alias("bb_rate"))
+             (F.col("hr") / F.col("ab")).alias("hr_rate"), (F.col("bb") / F.col("ab")).alias("bb_rate")), "career_profiles")
     stats = rows.agg(*[F.avg(f).alias(f"m_{f}") for f in PROFILE_FEATURES],
                      *[F.stddev_pop(f).alias(f"s_{f}") for f in PROFILE_FEATURES]).first()
     z = []

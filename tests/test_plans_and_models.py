@@ -102,3 +102,8 @@ def test_bucketed_season_table_is_not_shuffled_by_an_upsert(spark, small, tmp_pa
     # The base side is printed first; no exchange sits above its bucketed scan.
     assert scan < first_exchange
     assert merged.count() == upsert(filled, patch, ["playerid", "yearid"]).count()
+
+
+def test_profiles_are_totalled_once(spark, small):
+    plan = models._profiles(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
