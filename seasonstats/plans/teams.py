@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions import metrics as M
@@ -91,18 +91,42 @@ def batting_subtotals(stints: DataFrame, teams: DataFrame) -> DataFrame:
     """Totals by league, franchise and decade, with every subtotal and the grand total.
 
     ``by_league``, ``by_franchise`` and ``by_decade`` say what a row is split by;
-    a null league or franchise is a value of its own. Stints are first summed per
-    player, so the eight groupings repeat far fewer rows than there are stints.
+    a null league or franchise is a value of its own. A player counts once in each
+    row. In each of the eight choices, the first of a player's parts with the same
+    values is marked. The marks add up like the totals, so only a row per league,
+    franchise and decade is left when the subtotals are made.
     """
     rows = stints.select("playerid", "teamid", "yearid", "lgid", "ab", "hits", "hr").join(
         teams.select("teamid", "yearid", "franchid"), ["teamid", "yearid"], "left")
-    split = ["lgid", "franchid", "decade"]
-    players = rows.withColumn("decade", (F.floor(F.col("yearid") / 10) * 10).cast("int")).groupBy(
-        *split, "playerid").agg(*[M.sum_or_null(c).alias(c) for c in ("ab", "hits", "hr")])
-    return players.cube(*split).agg(
+    split, sums = ["lgid", "franchid", "decade"], ["ab", "hits", "hr"]
+    parts = rows.withColumn("decade", (F.floor(F.col("yearid") / 10) * 10).cast("int")).groupBy(
+        *split, "playerid").agg(*[M.sum_or_null(c).alias(c) for c in sums])
+    # Numbered as grouping_id() does: a bit is set where the column is not split by.
+    choices = [[c for bit, c in zip((4, 2, 1), split) if not number & bit] for number in range(8)]
+
+    def values(part: Column, choice: list[str]) -> Column:
+        return F.struct(F.lit(0).alias("all"), *[part[c].alias(c) for c in choice])
+
+    def all_values(choice: list[str]) -> Column:
+        return F.transform("_parts", lambda part: values(part, choice))
+
+    def marked(part: Column, i: Column) -> Column:
+        # Stints without a player count in the totals alone.
+        return F.struct(*[part[c].alias(c) for c in split + sums], *[
+            F.when(F.col("playerid").isNull(), 0).otherwise(
+                (F.array_position(f"_values{n}", values(part, choice)) == i + 1).cast("int")).alias(f"_first{n}")
+            for n, choice in enumerate(choices)])
+
+    firsts = [f"_first{n}" for n in range(len(choices))]
+    players = parts.groupBy("playerid").agg(F.collect_list(F.struct(*split, *sums)).alias("_parts")).select(
+        "playerid", "_parts", *[all_values(choice).alias(f"_values{n}") for n, choice in enumerate(choices)]).select(
+        F.inline(F.transform("_parts", marked)))
+    totals = players.groupBy(*split).agg(*[F.sum(c).alias(c) for c in sums + firsts])
+    return totals.cube(*split).agg(
         *[(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(split, ("league", "franchise", "decade"))],
-        F.count_distinct("playerid").alias("players"), *[F.sum(c).alias(c) for c in ("ab", "hits", "hr")]).select(
-        "by_league", "by_franchise", "by_decade", *split, "players", "ab", "hits", "hr",
+        F.grouping_id().alias("_choice"), *[F.sum(c).alias(c) for c in sums + firsts]).select(
+        "by_league", "by_franchise", "by_decade", *split,
+        F.element_at(F.array(*firsts), (F.col("_choice") + 1).cast("int")).alias("players"), *sums,
         M.batting_avg().alias("batting_avg"))
 
 

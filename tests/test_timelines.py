@@ -98,6 +98,15 @@ def test_subtotals_keep_unknown_values_apart_from_subtotals(spark):
     assert batting_subtotals(rows.limit(0), teams).where("by_league or by_franchise or by_decade").collect() == []
 
 
+def test_subtotals_repeat_no_players(spark):
+    rows = stints(spark, [("a", 1901, 1, "T", "NL", 4, 1, 0), (None, 1901, 1, "T", "NL", 6, 1, 0), ("a", 1911, 1, "T", "NL", 5, 2, 0)])
+    teams = spark.createDataFrame([("T", 1901, "F"), ("T", 1911, "F")], "teamid string, yearid int, franchid string")
+    found = batting_subtotals(rows, teams)
+    assert {r.players for r in found.collect()} == {1} and {r.ab for r in found.where("not by_decade").collect()} == {15}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all("playerid" not in line for line in plan.splitlines() if "Expand" in line)
+
+
 def test_talent_flow_solves_its_equations(spark):
     import numpy as np
     rnd = random.Random(3)
