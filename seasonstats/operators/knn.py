@@ -1,94 +1,153 @@
 """Exact k-nearest neighbours without comparing all pairs.
 
-Points are bucketed into a grid of cell width ``w`` over a few of their
-coordinates. A query compares itself only with points in its own and the
-adjacent cells (one step in every gridded coordinate), found by an equi-join
-on the cell. Any point outside that block differs by more than ``w`` in some
-coordinate, so it is farther than ``w`` in the full Euclidean distance too.
-A query whose k-th candidate lies within ``w`` therefore has its exact k
-nearest neighbours, ties included. Unsettled queries go to the next round
-with a wider cell: at least doubled, and wide enough to cover most of the
-k-th distances those queries have already found. Once a cell is as wide as
-the data, the block holds every point, so the result is always exact.
+Space is cut into boxes with about equally many points, at medians of a bounded
+sample. Every point is dealt to its box, so the sample decides only where the
+borders run. A point is first compared with its own box. No neighbour can be
+farther than the k-th found there, so it then visits just the boxes that begin
+within that distance. Both steps compare whole boxes as arrays and hand on only
+the nearest points, never the pairs.
+
+Points at the same place are searched for once, and no more than k + 1 of them
+can be neighbours of anything, so large groups of them cost no more than others.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonstats.session import materialize
 
+#: Points in a box, about.
+BOX = 2_000
+#: Points that decide where the borders of the boxes run, at most about.
+SAMPLE = 100_000
+#: Distances held at once.
+_AT_ONCE = 1 << 20
+
+
+def boxes(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper corners of about ``count`` boxes that fill space, with equally many of ``points``."""
+    parts = [(points, np.full(points.shape[1], -np.inf), np.full(points.shape[1], np.inf))]
+    while len(parts) < count:
+        halves = []
+        for held, low, high in parts:
+            axis = np.argmax(np.ptp(held, axis=0)) if len(held) else 0
+            border = np.median(held[:, axis]) if len(held) else np.inf
+            below = held[:, axis] < border
+            if not below.any():
+                halves.append((held, low, high))
+                continue
+            edge = np.arange(len(low)) == axis
+            halves += [(held[below], low, np.where(edge, border, high)), (held[~below], np.where(edge, border, low), high)]
+        if len(halves) == len(parts):
+            break
+        parts = halves
+    return np.array([p[1] for p in parts]), np.array([p[2] for p in parts])
+
+
+def _slices(rows: int, columns: int) -> Iterator[slice]:
+    step = max(_AT_ONCE // max(columns, 1), 1)
+    return (slice(at, at + step) for at in range(0, rows, step))
+
+
+def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``query, point, distance`` of the k nearest points of each query, ties in the order of ``points``."""
+    for part in _slices(len(queries), len(points)):
+        far = np.zeros((len(queries[part]), len(points)))
+        for own, other in zip(queries[part].T, points.T):
+            far += (own[:, None] - other) ** 2
+        far = np.sqrt(far)
+        last = min(k, len(points)) - 1
+        rows, columns = np.nonzero(far <= np.partition(far, last, axis=1)[:, last, None])
+        found = far[rows, columns]
+        order = np.lexsort((columns, found, rows))
+        rows, columns, found = rows[order], columns[order], found[order]
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        yield rows[kept] + part.start, columns[kept], found[kept]
+
 
-def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int,
-              grid_features: list[str] | None = None, width: float | None = None,
-              target_per_cell: float = 24.0) -> DataFrame:
+def exact_knn(points: DataFrame, id_col: str, features: list[str], k: int) -> DataFrame:
     """The k nearest other points of every point: ``id, neighbor_rank, neighbor, distance``.
 
-    Distance is Euclidean over ``features``; ties in distance go to the
-    smaller neighbour id. ``grid_features`` (default: the first three) span
-    the grid; ``width`` defaults to a cell size that puts about
-    ``target_per_cell`` points in a cell of the central (interquartile) part
-    of the data, where points are densest.
-    The block search is a shuffle join on cell coordinates, so the work grows
-    with the points times the points near each one, never with all pairs.
+    Distance is Euclidean over ``features``; ties in distance go to the smaller
+    neighbour id. Points without an id or a feature take no part.
     """
-    grid_features = grid_features or features[:3]
-    dims = len(grid_features)
-    pts = materialize(points.select(F.col(id_col).alias("id"),
-                                    *[F.col(f).cast("double").alias(f) for f in features]), "knn_points")
-    stats = pts.agg(F.count(F.lit(1)).alias("n"),
-                    *[(F.max(f) - F.min(f)).alias(f"span_{i}") for i, f in enumerate(grid_features)],
-                    *[F.percentile_approx(f, [0.25, 0.75], 1000).alias(f"iqr_{i}")
-                      for i, f in enumerate(grid_features)]).first()
-    n = int(stats["n"])
-    if n == 0:
-        return pts.select("id", F.lit(0).alias("neighbor_rank"), F.col("id").alias("neighbor"),
-                          F.lit(0.0).alias("distance"))
-    spans = [max(stats[f"span_{i}"] or 0.0, 1e-9) for i in range(dims)]
-    if width is None:
-        iqr = [max(stats[f"iqr_{i}"][1] - stats[f"iqr_{i}"][0], 1e-9) for i in range(dims)]
-        central = n / 2 ** dims
-        width = (math.prod(iqr) * target_per_cell / central) ** (1.0 / dims)
-        width = max(width, max(spans) / 1e4)
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o])
-                        for o in itertools.product((-1, 0, 1), repeat=dims)])
-    cell_cols = [f"c{i}" for i in range(dims)]
-    dist = F.sqrt(sum(((F.col(f) - F.col(f"n_{f}")) ** 2 for f in features), F.lit(0.0)))
-    order = Window.partitionBy("id").orderBy("distance", "nid")
-
-    pending = pts
-    settled = None
-    while True:
-        final = width >= max(spans)
-        cells = [F.floor(F.col(f) / width).cast("long").alias(c)
-                 for f, c in zip(grid_features, cell_cols)]
-        cand = pts.select(F.col("id").alias("nid"), *[F.col(f).alias(f"n_{f}") for f in features],
-                          *cells)
-        probe = pending.select("id", *features, *cells).select(
-            "id", *features, *cell_cols, F.explode(offsets).alias("_o")).select(
-            "id", *features, *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(cell_cols)])
-        pairs = probe.join(cand, cell_cols).where(F.col("id") != F.col("nid"))
-        top = materialize(pairs.select("id", "nid", dist.alias("distance")).withColumn(
-            "neighbor_rank", F.row_number().over(order)).where(F.col("neighbor_rank") <= k), "knn_round")
-        if final:
-            settled = top if settled is None else settled.unionByName(top)
-            break
-        kth = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d"))
-        ok = kth.where((F.col("_n") >= k) & (F.col("_d") <= width)).select("id")
-        done = top.join(ok, "id", "left_semi")
-        settled = done if settled is None else settled.unionByName(done)
-        pending = materialize(pending.join(ok, "id", "left_anti"), "knn_pending")
-        # A pending query with k candidates already knows a k-th distance; a
-        # block at least that wide settles it, so the next width covers most
-        # of those bounds instead of only doubling.
-        bounds = kth.where((F.col("_n") >= k) & (F.col("_d") > width)).agg(
-            F.percentile_approx("_d", 0.9, 1000).alias("p90")).first()["p90"]
-        if pending.limit(1).count() == 0:
-            break
-        width = max(2 * width, bounds or 0.0)
-    return settled.select("id", F.col("neighbor_rank").cast("int"),
-                          F.col("nid").alias("neighbor"), "distance")
+    names = [f"f{i}" for i in range(len(features))]
+    pts = points.select(F.col(id_col).alias("id"), *[F.col(f).cast("double").alias(n) for f, n in zip(features, names)])
+    place = Window.partitionBy(*names).orderBy("id")
+    pts = materialize(pts.dropna().select("*", F.first("id").over(place).alias("place"),
+                                          F.row_number().over(place).alias("nth")), "knn_points")
+    total = pts.count()
+    sample = pts.select(*names).sample(min(1.0, SAMPLE / max(total, 1)), seed=1).toPandas().to_numpy(float)
+    low, high = boxes(sample, -(-total // BOX))
+    id_type = pts.schema["id"].dataType.simpleString()
+    coordinates = ", ".join(f"{n} double" for n in names)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch[names].to_numpy(float)
+            box = np.zeros(len(at), dtype=np.int32)
+            for part in _slices(len(at), len(low)):
+                inside = np.ones((len(at[part]), len(low)), dtype=bool)
+                for x, a, b in zip(at[part].T, low.T, high.T):
+                    inside &= (x[:, None] >= a) & (x[:, None] < b)
+                box[part] = inside.argmax(axis=1)
+            yield batch.assign(box=box)
+
+    dealt = materialize(pts.where(F.col("nth") <= k + 1).select("id", *names, "nth").mapInPandas(
+        deal, f"id {id_type}, {coordinates}, nth int, box int"), "knn_boxes")
+
+    def at_home(held: pd.DataFrame) -> pd.DataFrame:
+        held = held.sort_values("id", ignore_index=True)
+        at, ids = held[names].to_numpy(float), held["id"].to_numpy()
+        own = np.flatnonzero(held["nth"] == 1)
+        near, far, reach = [], [], np.full(len(own), np.inf)
+        for rows, columns, found in _nearest(at[own], at, k + 1):
+            borders = np.flatnonzero(np.diff(rows)) + 1
+            near += np.split(ids[columns], borders)
+            far += np.split(found, borders)
+        if len(at) > k:
+            reach = np.array([x[-1] for x in far])
+        visits = []
+        for part in _slices(len(own), len(low)):
+            gap = np.zeros((len(own[part]), len(low)))
+            for x, a, b in zip(at[own[part]].T, low.T, high.T):
+                gap += np.maximum(np.maximum(a - x[:, None], x[:, None] - b), 0) ** 2
+            # A little more than the reach, for what rounding takes away.
+            open_ = np.sqrt(gap) <= reach[part, None] * (1 + 1e-9)
+            open_[:, held["box"].iloc[0]] = False
+            visits += [np.flatnonzero(row).astype(np.int32) for row in open_]
+        columns = {"neighbor": near, "distance": far, "visits": visits}
+        return held.loc[own, ["id", *names]].assign(
+            reach=reach, **{c: pd.Series(v, index=own, dtype=object) for c, v in columns.items()})
+
+    home = materialize(dealt.groupBy("box").applyInPandas(
+        at_home, f"id {id_type}, {coordinates}, reach double, neighbor array<{id_type}>, distance array<double>, "
+                 "visits array<int>"), "knn_home")
+
+    def abroad(guests: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"place": guests["id"].iloc[:0], "neighbor": held["id"].iloc[:0], "distance": np.zeros(0)})]
+        if len(guests) and len(held):
+            held = held.sort_values("id", ignore_index=True)
+            reach = guests["reach"].to_numpy()
+            for rows, columns, found in _nearest(guests[names].to_numpy(float), held[names].to_numpy(float), k + 1):
+                close = found <= reach[rows]
+                out.append(pd.DataFrame({"place": guests["id"].to_numpy()[rows[close]],
+                                         "neighbor": held["id"].to_numpy()[columns[close]], "distance": found[close]}))
+        return pd.concat(out, ignore_index=True)
+
+    guests = home.select("id", *names, "reach", F.explode("visits").alias("box"))
+    visited = guests.groupBy("box").cogroup(dealt.groupBy("box")).applyInPandas(
+        abroad, f"place {id_type}, neighbor {id_type}, distance double")
+    found = home.select(F.col("id").alias("place"), F.inline(F.arrays_zip("neighbor", "distance"))).unionByName(visited)
+    nearest = Window.partitionBy("place").orderBy("distance", "neighbor")
+    found = found.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1).drop("_n")
+    order = Window.partitionBy("id").orderBy("distance", "neighbor")
+    return pts.select("id", "place").join(found, "place").where(F.col("id") != F.col("neighbor")).withColumn(
+        "neighbor_rank", F.row_number().over(order)).where(F.col("neighbor_rank") <= k).select(
+        "id", "neighbor_rank", "neighbor", "distance")

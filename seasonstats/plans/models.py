@@ -56,7 +56,7 @@ def established_profiles(career: DataFrame, min_ab: int = 1000) -> DataFrame:
 def similar_players(profiles: DataFrame, k: int = 5) -> DataFrame:
     """The k most similar careers of every established hitter, by standardized distance."""
     z = [f"z_{f}" for f in PROFILE_FEATURES]
-    nn = exact_knn(profiles, "playerid", z, k, grid_features=["z_batting_avg", "z_hr_rate", "z_bb_rate"])
+    nn = exact_knn(profiles, "playerid", z, k)
     return nn.select(F.col("id").alias("playerid"), "neighbor_rank", "neighbor", "distance")
 
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from seasonstats.operators import knn
 from seasonstats.operators.graph import connected_components
 from seasonstats.operators.knn import exact_knn
 from seasonstats.operators.sketches import heavy_hitters
@@ -145,3 +146,23 @@ def test_sample_is_reproducible_and_near_its_fraction(spark, medium):
     assert sorted(a.collect()) == sorted(b.collect())
     n, k = seasons_df.count(), a.count()
     assert abs(k - 0.05 * n) <= 3 * math.sqrt(0.05 * n) + 1
+
+
+def test_knn_of_many_points_at_one_place(spark):
+    same = spark.range(30_000).selectExpr("id", "1D AS a", "2D AS b", "3D AS c")
+    df = same.union(spark.createDataFrame([(40_000, 1.0, 2.0, 4.0), (40_001, 9.0, 9.0, 9.0)], same.schema))
+    got = exact_knn(df, "id", ["a", "b", "c"], 2)
+    assert got.count() == 60_004
+    picked = {tuple(r) for r in got.where("id IN (0, 1, 2, 29999, 40000)").collect()}
+    assert picked == {(0, 1, 1, 0.0), (0, 2, 2, 0.0), (1, 1, 0, 0.0), (1, 2, 2, 0.0), (2, 1, 0, 0.0), (2, 2, 1, 0.0),
+                      (29999, 1, 0, 0.0), (29999, 2, 1, 0.0), (40000, 1, 0, 1.0), (40000, 2, 1, 1.0)}
+
+
+def test_knn_across_many_boxes(spark, monkeypatch):
+    monkeypatch.setattr(knn, "BOX", 10)
+    points = np.random.default_rng(4).integers(0, 12, (400, 3)).astype(float)
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double")
+    far = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
+    expected = {(i, r, j, far[i, j]) for i in range(400)
+                for r, j in enumerate([j for j in np.lexsort((np.arange(400), far[i])) if j != i][:4], 1)}
+    assert {tuple(r) for r in exact_knn(df, "id", ["a", "b", "c"], 4).collect()} == expected
