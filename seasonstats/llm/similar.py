@@ -10,14 +10,16 @@ scanning lists, by the average list length found in the corpus.
 
 *Large sets* are joined by inverted lists, from shingle to documents. Shingles
 are ordered from rare to frequent, and a set enters only the lists of its first
-quarter: similar sets must meet there. Frequent shingles, as of boilerplate,
+quarter and a sixteenth more. Similar sets must meet there, and more than once:
+the sixteenth is all common lists. So a document that shares but a passage with
+others is left out before any comparison. Frequent shingles, as of boilerplate,
 come last and are hardly ever listed.
 
 Only groups are asked for, so pairs inside a group are not all looked for.
 Equal sets are one from the start. In a first round every document of a list is
 compared with the list's heads alone, which joins large groups in linear work.
 A second round compares the documents of a list that are still in different
-groups, which makes the result complete. Each set has an outline of 512 bits, in
+groups, which makes the result complete. Each set has an outline of 1024 bits, in
 which every shingle flips one. Two outlines differ in no more bits than the sets
 differ in shingles, so most dissimilar pairs are told apart inside the join.
 """
@@ -46,7 +48,9 @@ COMPARISON_COST = 8
 #: Different heads that the lists of one large group have in the first round.
 HEADS = 16
 #: Numbers of 64 bits that outline a set.
-OUTLINE = 8
+OUTLINE = 16
+#: Of so many elements of a set, one more is listed than similar sets need to meet.
+SPARE = 16
 _COUNTED_AT_ONCE = 4_000_000
 _LOCALLY_FREQUENT = 3
 
@@ -62,8 +66,8 @@ def partners(s: int) -> range:
 
 
 def listed(s: int) -> int:
-    """In how many lists a set of s elements enters: one more than it can miss."""
-    return s - -(-3 * s // 4) + 1
+    """In how many lists a set of s elements enters: one more than it can miss, and the spare ones."""
+    return s - -(-3 * s // 4) + 1 + s // SPARE
 
 
 def boundary(list_length: float) -> int:
@@ -218,7 +222,7 @@ def _can_reach(common: Column) -> Column:
     """
     n, m = F.col("n"), F.col("m")
     own = F.when(F.col("last") <= F.col("other_last"), n).otherwise(m)
-    missed = own - F.ceil(3 * own / 4) + 1 - common
+    missed = own - F.ceil(3 * own / 4) + 1 + F.floor(own / SPARE) - common
     return own - missed >= F.ceil(3 * (n + m) / 7)
 
 
@@ -252,22 +256,24 @@ def find_groups(docs: DataFrame) -> DataFrame:
     # that is the one nearest to the original, and to most others. The other is next to a number
     # that depends on the list (by exclusive or), so the lists of one group do not all share it.
     number = F.xxhash64(F.pmod("key", F.lit(HEADS)))
+    # Both sides of the join use the same columns, so Spark deals the lists out once for both.
+    listed_in = listed_in.repartition("key")
     lists = listed_in.groupBy("key").agg(
-        F.min(F.col("doc_id").bitwiseXOR(number)).alias("_next"), F.max_by("doc_id", "often").alias("_centre"),
+        F.min(F.col("doc_id").bitwiseXOR(number)).alias("_next"),
+        F.max_by("doc_id", F.struct("often", "n", "last")).alias("_centre"),
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(F.col("_first") < F.col("_last")) \
         .select("key", F.array("_centre", F.col("_next").bitwiseXOR(number)).alias("heads"))
-    entries = save_step(listed_in.drop("often").join(lists, "key"), "shingle_entries")
-    outlines = heads.select("doc_id", "bits")
-
-    # First round: everyone against the heads of its lists. Documents with few shared lists, which
-    # have a passage in common at most, are left to the second round.
-    likely = entries.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("_shared")) \
-        .where(10 * F.col("_shared") >= F.col("n")).join(outlines, "doc_id") \
-        .select("doc_id", F.col("n").alias("m"), F.col("bits").alias("other_bits"))
-    stars = entries.select("doc_id", "n", F.explode("heads").alias("head")) \
+    entries = save_step(listed_in.join(lists, "key"), "shingle_entries")
+    # Similar sets have more lists in common than the smaller one has spare ones.
+    likely = save_step(entries.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared")).where(
+        F.col("shared") > F.floor(F.ceil(3 * F.col("n") / 4) / SPARE)).join(heads.select("doc_id", "bits"), "doc_id"),
+        "likely_similar")
+
+    # First round: everyone against the heads of its lists.
+    other = likely.select(F.col("doc_id").alias("head"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
+    stars = entries.select("doc_id", F.explode("heads").alias("head")) \
         .where(F.col("doc_id") != F.col("head")).distinct() \
-        .join(likely.select("doc_id", F.col("other_bits").alias("bits")), "doc_id") \
-        .join(likely.withColumnRenamed("doc_id", "head"), "head") \
+        .join(likely, "doc_id").join(other, "head") \
         .where(_sizes_fit(F.col("n"), F.col("m"))
                & _outlines_fit(F.col("n"), F.col("m"), F.col("bits"), F.col("other_bits"))) \
         .select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
@@ -276,15 +282,18 @@ def find_groups(docs: DataFrame) -> DataFrame:
     groups = _components(links)
 
     # Second round: pairs of a list that are in different groups still.
-    placed = save_step(entries.join(groups, "doc_id", "left").select(
-        "key", "doc_id", "n", "last", F.coalesce("component", "doc_id").alias("part")), "placed_entries")
+    parts = likely.select("doc_id", "shared").join(groups, "doc_id", "left").select(
+        "doc_id", "shared", F.coalesce("component", "doc_id").alias("part"))
+    placed = save_step(entries.drop("heads", "often").join(parts, "doc_id"), "placed_entries")
     mixed = placed.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b")) \
         .where(F.col("_a") < F.col("_b")).select("key")
-    left = placed.join(mixed, "key").join(outlines, "doc_id")
+    left = placed.join(mixed, "key").join(likely.select("doc_id", "bits"), "doc_id")
     right = left.select("key", F.col("doc_id").alias("dst"), F.col("n").alias("m"), F.col("last").alias("other_last"),
-                        F.col("part").alias("other_part"), F.col("bits").alias("other_bits"))
+                        F.col("part").alias("other_part"), F.col("shared").alias("other_shared"),
+                        F.col("bits").alias("other_bits"))
     pairs = left.join(right, "key").where(
         (F.col("part") < F.col("other_part")) & _sizes_fit(F.col("n"), F.col("m"))
+        & _can_reach(F.least("shared", "other_shared"))
         & _outlines_fit(F.col("n"), F.col("m"), F.col("bits"), F.col("other_bits"))) \
         .groupBy(F.col("doc_id").alias("src"), "dst", "n", "m", "last", "other_last") \
         .agg(F.count(F.lit(1)).alias("common")).where(_can_reach(F.col("common")))

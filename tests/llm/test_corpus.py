@@ -374,3 +374,19 @@ def test_toxicity_on_held_out_documents(spark, documents, nothing):
     held_out = {r.doc_id: r.score for r in toxicity.score_documents(documents(only), learned).collect() if r.doc_id >= 200}
     assert all((s >= 0.5) == (i % 4 == 0) for i, s in held_out.items())
     assert toxicity.learn_lexicon(nothing, labels).weights == {}
+
+
+def test_documents_that_share_a_passage_are_not_compared(spark, monkeypatch):
+    # Made-up texts: all have one passage of 40 words, and two are near copies.
+    passage = " ".join(f"p{k}" for k in range(40))
+    texts = [" ".join(f"w{i}x{k}" for k in range(400)) + " " + passage for i in range(12)]
+    texts.append(texts[3].replace("w3x200 ", "other "))
+    compared, similar_pairs = [], similar._similar
+    monkeypatch.setattr(similar, "_similar", lambda t, pairs: (
+        compared.extend({tuple(sorted(r)) for r in pairs.collect()}), similar_pairs(t, pairs))[1])
+    likely, save = [], similar.save_step
+    monkeypatch.setattr(similar, "save_step", lambda df, name: (
+        found := save(df, name), name == "placed_entries" and likely.extend({r.doc_id for r in found.collect()}))[0])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.find_groups(docs).collect()} == {**{i: i for i in range(12)}, 12: 3}
+    assert compared == [(3, 12)] and sorted(likely) == [3, 12]
