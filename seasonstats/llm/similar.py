@@ -51,6 +51,8 @@ HEADS = 16
 OUTLINE = 16
 #: Of so many elements of a set, one more is listed than similar sets need to meet.
 SPARE = 16
+#: Numbers of 64 bits that tell which texts may be wanted; every worker gets a copy.
+WANTED = 1 << 17
 _COUNTED_AT_ONCE = 4_000_000
 _LOCALLY_FREQUENT = 3
 
@@ -200,9 +202,20 @@ def _subset_links(sets: DataFrame) -> DataFrame:
     return to_first(low, high).unionByName(to_first(high, low))
 
 
+def _perhaps_in(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is in ``named``, and a few more: the others need not be shuffled to be dropped."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * WANTED))
+    bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    wanted = named.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_slot")).agg(
+        F.bit_or(bit).alias("_bits"))
+    return texts.withColumn("_place", place).withColumn("_slot", F.expr("_place div 64")) \
+        .join(F.broadcast(wanted), "_slot").where(F.col("_bits").bitwiseAND(bit) != 0).select("doc_id", "text")
+
+
 def _similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (``src, dst``) whose whole sets are similar. Only their documents are read into sets."""
     named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    texts = _perhaps_in(texts, named)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, words in hashed_documents(batches, lower=True):

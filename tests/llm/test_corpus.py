@@ -390,3 +390,9 @@ def test_documents_that_share_a_passage_are_not_compared(spark, monkeypatch):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in similar.find_groups(docs).collect()} == {**{i: i for i in range(12)}, 12: 3}
     assert compared == [(3, 12)] and sorted(likely) == [3, 12]
+
+
+def test_texts_that_nobody_asks_for_are_dropped_before_the_join(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    found = {r.doc_id for r in similar._perhaps_in(docs, docs.where("doc_id % 100 = 0").select("doc_id")).collect()}
+    assert found >= {*range(0, 2000, 100)} and len(found) < 40
