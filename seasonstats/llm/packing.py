@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.llm.documents import read_table
-from seasonstats.llm.tokens import encoder, slices, tokenizer_file
+from seasonstats.llm.tokens import ENCODED_AT_ONCE, encoder, slices, tokenizer_file
 
 LENGTH = 2048
 END_ID = 1
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, length
         doc_ids, ids, held = [], [], 0
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, ENCODED_AT_ONCE):
                 new = [np.frombuffer(x + end, dtype="<u2") for x in encode(texts[a:b])]
                 doc_ids += names[a:b]
                 ids += new

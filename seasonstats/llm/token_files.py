@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from seasonstats.llm.documents import read_table
-from seasonstats.llm.tokens import encoder, slices, tokenizer_file
+from seasonstats.llm.tokens import ENCODED_AT_ONCE, encoder, slices, tokenizer_file
 from seasonstats.session import materialize, new_location
 
 END_ID = 1
@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         for batch in batches:
             out = out or store.open_output_stream(f"{base}/{name}", compression=None)
             texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, ENCODED_AT_ONCE):
                 doc_ids += names[a:b]
                 ids += [x + end for x in encode(texts[a:b])]
                 if sum(map(len, ids)) >= 2 * FRAME_TOKENS:

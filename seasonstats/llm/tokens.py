@@ -1,11 +1,12 @@
-"""Token ids of whole texts, with every distinct chunk of text encoded once per worker.
+"""Token ids of whole texts, with every distinct chunk of many texts encoded once.
 
 The tokenizers used here never let a token cross from a word into the white
 space after it, so a text's ids are those of its chunks, one after the other.
-Natural text repeats its chunks, and a table from chunk to ids replaces most of
-the encoding. The table lives in the Python worker, serves all of its tasks,
-and is emptied when it reaches ``TABLE_SIZE`` entries; this changes the time,
-never the ids.
+Arrow numbers the distinct chunks of some megabytes of text. Those that are a
+single word, maybe with punctuation after it, are encoded together in a few
+calls. The others are encoded one by one and kept in a table for later texts.
+The table lives in the Python worker, serves all of its tasks, and is emptied
+when it reaches ``CHUNKS`` entries; this changes the time, never the ids.
 """
 
 from __future__ import annotations
@@ -14,15 +15,24 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+#: Words in a table that has them all.
 TABLE_SIZE = 1_500_000
+#: Chunks other than words in an encoder's table.
+CHUNKS = 200_000
+#: Words given to the tokenizer at once.
+WORDS = 50_000
 #: Characters of text worked on at once, unless one text is longer.
 SLICE = 2_000_000
+#: The same for an encoder, which works the faster the more often words repeat.
+ENCODED_AT_ONCE = 16_000_000
 
-#: A chunk: a run of other characters with the white space before it, if any.
-_WITH_SPACE = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+").findall
-#: Text of Latin letters alone, after at most one space: a single word to any of the tokenizers.
-_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)").fullmatch
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Latin letters alone, after one space if that matters, are a single word to any of the tokenizers.
+#: Punctuation after it never shares a token with it.
+_WORD = "^(?P<word>{}[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<end>[!-/:-@\\[-`{{-~]*)$"
 #: White space other than U+0009 to U+000D and space can join the run before or after its chunk.
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -​    　]")
 
@@ -49,55 +59,97 @@ class Encoder:
         self.spaces_matter = spaces_matter
         names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.border = np.array([x.startswith("Ġ") if spaces_matter else x.endswith("</w>") for x in names])
-        self.split = _WITH_SPACE if spaces_matter else bytes.split
-        self.table: dict[bytes, bytes | bool] = {}
+        self.word = _WORD.format(" " if spaces_matter else "")
+        self.table: dict[str, bytes | bool] = {}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u2").tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of many single words from one call; marked tokens show where each begins or ends."""
-        data = self._whole("".join(words) if self.spaces_matter else " ".join(words))
-        at = np.flatnonzero(self.border[np.frombuffer(data, dtype="<u2")]) * 2
-        cuts = [*at.tolist(), len(data)] if self.spaces_matter else [0, *(at + 2).tolist()]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-
-    def _learn(self, chunks: set[bytes]) -> None:
-        """Add chunks to the table. Punctuation after a word never shares a token with it."""
-        table, split, words, ends = self.table, [], set(), set()
-        for chunk in chunks:
-            text = chunk.decode()
-            found = _WORD(text)
-            if found and (text[0] == " ") == self.spaces_matter:
-                split.append((chunk, found[1].encode(), found[2].encode()))
-                words.add(found[1])
-                ends.add(found[2])
-            elif self.spaces_matter and _OTHER_SPACE.search(text):
-                table[chunk] = False
-            else:
-                table[chunk] = self._whole(text)
-        new = [w for w in words if w.encode() not in table]
-        if new:
-            table.update(zip(map(str.encode, new), self._encode_words(new), strict=True))
-        for end in ends:
-            table.setdefault(end.encode(), self._whole(end))
-        for chunk, word, end in split:
-            table[chunk] = table[word] + table[end]
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many single words and how many each has; marked tokens show where a word begins or ends."""
+        found, sizes = [np.zeros(0, dtype="<u2")], [np.zeros(0, dtype=np.int64)]
+        for k in range(0, len(words), WORDS):
+            text = ("" if self.spaces_matter else " ").join(words[k:k + WORDS])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u2")
+            at = np.flatnonzero(self.border[ids])
+            found.append(ids)
+            sizes.append(np.diff(at, append=len(ids)) if self.spaces_matter else np.diff(at + 1, prepend=0))
+        return np.concatenate(found), np.concatenate(sizes)
+
+    def _others(self, chunks: list[str]) -> list[bytes | bool]:
+        """Ids of any chunks, or False for one that can't be told from the chunks around it."""
+        if len(self.table) > CHUNKS:
+            self.table.clear()
+        new = [chunk for chunk in chunks if chunk not in self.table]
+        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            apart = self.spaces_matter and _OTHER_SPACE.search(chunk)
+            self.table[chunk] = False if apart else np.array(found.ids, dtype="<u2").tobytes()
+        return [self.table[chunk] for chunk in chunks]
+
+    def _chunks(self, texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The number of each chunk in order, the distinct chunks, and where each text's chunks end.
+
+        A chunk is a word, with the white space before it if that matters; then
+        white space at the end of a text is one too.
+        """
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        ends = np.cumsum([len(x) for x in texts], dtype=np.int64)
+        space = _SPACE[data]
+        last = np.zeros(len(data), dtype=bool)
+        last[:-1] = space[1:]
+        last &= ~space
+        closing = ends[ends > 0] - 1
+        last[closing] = True if self.spaces_matter else ~space[closing]
+        at = np.flatnonzero(last)
+        offsets = np.zeros(len(at) + 1, dtype=np.int64)
+        if self.spaces_matter:
+            offsets[1:] = at + 1
+        else:
+            offsets[1:] = np.cumsum(~space)[at]
+            data = data[~space]
+        chunks = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        numbered = chunks.dictionary_encode()
+        return numbered.indices.to_numpy(), numbered.dictionary, np.searchsorted(at, ends)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        if len(self.table) > TABLE_SIZE:
-            self.table.clear()
-        find = self.table.get
-        chunks = [self.split((text or "").encode()) for text in texts]
-        found = [list(map(find, own)) for own in chunks]
-        missing = [i for i, ids in enumerate(found) if None in ids]
-        if missing:
-            self._learn({c for i in missing for c, ids in zip(chunks[i], found[i]) if ids is None})
-            for i in missing:
-                found[i] = list(map(find, chunks[i]))
-        return [self._whole(text) if False in ids else b"".join(ids) for text, ids in zip(texts, found)]
+        numbers, distinct, ends = self._chunks([(text or "").encode() for text in texts])
+        parts = pc.extract_regex(distinct, self.word)
+        single = parts.is_valid().to_numpy(zero_copy_only=False)
+        words, marks = (pc.struct_field(parts, name).drop_null().dictionary_encode() for name in ("word", "end"))
+        others = self._others(distinct.filter(parts.is_null()).to_pylist())
+        rest = self._others(marks.dictionary.to_pylist()) + others
+        ids, sizes = self._words(words.dictionary.to_pylist())
+        ids = np.concatenate([ids, np.frombuffer(b"".join([x or b"" for x in rest]), dtype="<u2")])
+        sizes = np.concatenate([sizes, np.array([len(x or b"") // 2 for x in rest], dtype=np.int64)])
+        # A chunk has two pieces: a word and what follows it, or another chunk and nothing.
+        pieces = np.full((len(distinct), 2), len(sizes), dtype=np.int64)
+        pieces[single, 0] = words.indices
+        pieces[single, 1] = len(words.dictionary) + marks.indices.to_numpy()
+        pieces[~single, 0] = np.arange(len(sizes) - len(others), len(sizes))
+        ids, stops = _copied(ids, np.concatenate([[0], np.cumsum(sizes)]), np.append(sizes, 0), pieces.ravel())
+        stops = stops[::2]
+        apart = np.zeros(len(distinct), dtype=bool)
+        apart[~single] = [x is False for x in others]
+
+        out, first, a = [], 0, 0
+        for _, b in slices(texts):
+            own = numbers[first:ends[b - 1]]
+            data, at = _copied(ids, stops, np.diff(stops), own)
+            data, cuts = data.tobytes(), [0, *(2 * at[ends[a:b] - first]).tolist()]
+            out += [data[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
+            first, a = ends[b - 1], b
+        for i in np.unique(np.searchsorted(ends, np.flatnonzero(apart[numbers]), side="right")).tolist():
+            out[i] = self._whole(texts[i])
+        return out
+
+
+def _copied(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the ``wanted`` pieces, one after the other, and where each begins and the last one ends."""
+    size = sizes[wanted]
+    stops = np.concatenate([[0], np.cumsum(size)])
+    return ids[np.repeat(starts[wanted] - stops[:-1], size) + np.arange(stops[-1])], stops
 
 
 def encoder(path: str, spaces_matter: bool) -> Encoder:

@@ -396,3 +396,15 @@ def test_texts_that_nobody_asks_for_are_dropped_before_the_join(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
     found = {r.doc_id for r in similar._perhaps_in(docs, docs.where("doc_id % 100 = 0").select("doc_id")).collect()}
     assert found >= {*range(0, 2000, 100)} and len(found) < 40
+
+
+def test_long_texts_are_encoded_word_by_distinct_word():
+    # Made-up texts: few words, each many times.
+    path = tokens.tokenizer_file("byte_bpe_50k.json")
+    encoder, given = tokens.Encoder(path, spaces_matter=True), []
+    texts = [" ".join(f"{a}{b}" for a in "kmnprst" for b in ("ator", "ilo,", "ulem.")) + " ," for _ in range(50)]
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    words = encoder._words
+    encoder._words = lambda found: given.extend(found) or words(found)
+    assert [np.frombuffer(x, "<u2").tolist() for x in encoder.encode(texts)] == expected
+    assert len(given) == len(set(given)) == 20 and not any(x.endswith((",", ".")) for x in given)
