@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words in a table that has them all.
+#: Entries at which a table of words is emptied.
 TABLE_SIZE = 1_500_000
 #: Chunks other than words in an encoder's table.
 CHUNKS = 200_000
