@@ -32,7 +32,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.llm.documents import put_back, read_table, set_aside
@@ -137,9 +137,10 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
     """One row per document with what the joins need of its set.
 
     ``n`` is its size, ``a`` and ``b`` fingerprint it. ``keys`` are the lists it
-    enters, ``last`` the last of them in the order of all shingles, and ``often``
-    counts its frequent shingles. ``low`` and ``high`` are its subsets for partners
-    of at least and at most its own size. ``bits`` is its outline.
+    enters (none for some copies), ``last`` the last of them in the order of all
+    shingles, and ``often`` counts its frequent shingles. ``low`` and ``high`` are
+    its subsets for partners of at least and at most its own size. ``bits`` is its
+    outline.
     """
     known = np.sort(frequent)
     place = np.argsort(frequent, kind="stable")
@@ -183,8 +184,11 @@ def _sets(texts: DataFrame, frequent: np.ndarray, small: int) -> DataFrame:
             yield table(rows)
 
     def table(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "last", "often", "keys", "low", "high",
+        sets = pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "last", "often", "keys", "low", "high",
                                            "bits"]).astype({"doc_id": "Int64"})
+        # The first document stands for all with an equal set, so the others need no lists.
+        sets.loc[sets.sort_values("doc_id").duplicated(["n", "a", "b"]).sort_index(), "keys"] = None
+        return sets
 
     return texts.mapInPandas(run, "doc_id long, n long, a long, b long, last long, often long, "
                                   "keys array<long>, low array<long>, high array<long>, bits array<long>")
@@ -262,9 +266,13 @@ def find_groups(docs: DataFrame) -> DataFrame:
     sets = all_sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
 
     # Equal sets: the smallest doc_id stands for all of them.
-    equal = save_step(sets.groupBy("n", "a", "b").agg(F.min("doc_id").alias("head")), "equal_sets")
+    equal = save_step(sets.groupBy("n", "a", "b").agg(
+        F.min("doc_id").alias("head"), F.min("last").alias("last"), F.min("often").alias("often")), "equal_sets")
     heads = sets.join(equal.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-    listed_in = heads.select("doc_id", "n", "last", "often", F.explode("keys").alias("key"))
+    # Most lists have one document. To find the others, only keys and ids are shuffled.
+    common = save_step(sets.select("doc_id", F.explode("keys").alias("key")).withColumn(
+        "_length", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("_length > 1").drop("_length"), "common_lists")
+    listed_in = common.join(equal.select(F.col("head").alias("doc_id"), "n", "last", "often"), "doc_id")
     # A list has two heads. One has the most frequent shingles: in a large group of altered copies
     # that is the one nearest to the original, and to most others. The other is next to a number
     # that depends on the list (by exclusive or), so the lists of one group do not all share it.
@@ -282,10 +290,11 @@ def find_groups(docs: DataFrame) -> DataFrame:
         F.col("shared") > F.floor(F.ceil(3 * F.col("n") / 4) / SPARE)).join(heads.select("doc_id", "bits"), "doc_id"),
         "likely_similar")
 
-    # First round: everyone against the heads of its lists.
+    # First round: everyone against the heads of its lists. Two heads are compared once, not both ways.
     other = likely.select(F.col("doc_id").alias("head"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
     stars = entries.select("doc_id", F.explode("heads").alias("head")) \
-        .where(F.col("doc_id") != F.col("head")).distinct() \
+        .where(F.col("doc_id") != F.col("head")) \
+        .select(F.least("doc_id", "head").alias("doc_id"), F.greatest("doc_id", "head").alias("head")).distinct() \
         .join(likely, "doc_id").join(other, "head") \
         .where(_sizes_fit(F.col("n"), F.col("m"))
                & _outlines_fit(F.col("n"), F.col("m"), F.col("bits"), F.col("other_bits"))) \
@@ -300,10 +309,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     placed = save_step(entries.drop("heads", "often").join(parts, "doc_id"), "placed_entries")
     mixed = placed.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b")) \
         .where(F.col("_a") < F.col("_b")).select("key")
-    left = placed.join(mixed, "key").join(likely.select("doc_id", "bits"), "doc_id")
-    right = left.select("key", F.col("doc_id").alias("dst"), F.col("n").alias("m"), F.col("last").alias("other_last"),
-                        F.col("part").alias("other_part"), F.col("shared").alias("other_shared"),
-                        F.col("bits").alias("other_bits"))
+    # Both sides have the same columns in the same order, so Spark shuffles them once for both.
+    left = placed.join(mixed, "key").join(likely.select("doc_id", "bits"), "doc_id").select(
+        "key", "doc_id", "n", "last", "part", "shared", "bits")
+    right = left.toDF("key", "dst", "m", "other_last", "other_part", "other_shared", "other_bits")
     pairs = left.join(right, "key").where(
         (F.col("part") < F.col("other_part")) & _sizes_fit(F.col("n"), F.col("m"))
         & _can_reach(F.least("shared", "other_shared"))

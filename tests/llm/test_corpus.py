@@ -392,6 +392,20 @@ def test_documents_that_share_a_passage_are_not_compared(spark, monkeypatch):
     assert compared == [(3, 12)] and sorted(likely) == [3, 12]
 
 
+def test_near_copies_are_compared_once_and_only_common_lists_are_kept(spark, monkeypatch):
+    # Made-up texts: of ten, the last is a near copy of the first and has an exact copy.
+    texts = [" ".join(f"w{i}x{k}" for k in range(400)) for i in range(9)]
+    texts += [texts[0].replace("w0x200 ", "other ")] * 2
+    saved, save = {}, similar.save_step
+    monkeypatch.setattr(similar, "save_step", lambda df, name: (
+        found := save(df, name), saved.setdefault(name, found.collect()))[0])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in similar.find_groups(docs.coalesce(1)).collect()}
+    assert groups == {**{i: i for i in range(9)}, 9: 0, 10: 0}
+    assert [tuple(r) for r in saved["similar_candidates"]] == [(0, 9)]
+    assert {r.doc_id for r in saved["common_lists"]} == {0, 9} and set(saved["common_lists"][0].asDict()) == {"doc_id", "key"}
+
+
 def test_texts_that_nobody_asks_for_are_dropped_before_the_join(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
     found = {r.doc_id for r in similar._perhaps_in(docs, docs.where("doc_id % 100 = 0").select("doc_id")).collect()}
