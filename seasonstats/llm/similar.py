@@ -55,6 +55,7 @@ SPARE = 16
 WANTED = 1 << 17
 _COUNTED_AT_ONCE = 4_000_000
 _LOCALLY_FREQUENT = 3
+_COMPARED_AT_ONCE = 1000
 
 
 def needed(s: int, t: int) -> int:
@@ -88,6 +89,11 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(words, SHINGLE))
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= 75 * (len(a) + len(b) - common)
+
+
 def outline(found: np.ndarray) -> np.ndarray:
     """Bits that tell whether an odd number of the set's shingles fall on them, as signed numbers."""
     odd = np.bincount((mix(found) % np.uint64(64 * OUTLINE)).astype(np.int64), minlength=64 * OUTLINE) & 1
@@ -217,28 +223,35 @@ def _perhaps_in(texts: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``src, dst``) whose whole sets are similar. Only their documents are read into sets."""
+    """The pairs (``src, dst``) whose whole sets are similar.
+
+    The texts travel to the pairs, and the sets are built where they are
+    compared: a set is larger than its text, and its hashes do not compress.
+    """
     named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    # Both joins read the same columns under the same names, so Spark shuffles the texts once for both.
     texts = _perhaps_in(texts, named)
+    both = pairs.join(texts.alias("a"), F.col("src") == F.col("a.doc_id")).select("src", "dst", F.col("a.text").alias("a")) \
+        .join(texts.alias("b"), F.col("dst") == F.col("b.doc_id")).select("src", "dst", "a", F.col("b.text").alias("b"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row, words in hashed_documents(batches, lower=True):
-            yield pd.DataFrame({"doc_id": [row.doc_id], "found": [shingles(words).view(np.int64)]})
+        for batch in batches:
+            for start in range(0, len(batch), _COMPARED_AT_ONCE):
+                part = batch.iloc[start:start + _COMPARED_AT_ONCE]
+                distinct = pd.DataFrame({"text": pd.concat([part["a"], part["b"]]).unique()})
+                sets = {row.text: shingles(words) for row, words in hashed_documents(iter([distinct]), lower=True)}
+                yield part.loc[[_alike(sets[a], sets[b]) for a, b in zip(part["a"], part["b"])], ["src", "dst"]]
 
-    sets = save_step(texts.join(named, "doc_id").mapInPandas(run, "doc_id long, found array<long>"), "shingle_sets")
-    both = pairs.join(sets.toDF("src", "_a"), "src").join(sets.toDF("dst", "_b"), "dst")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return both.where(100 * common >= 75 * (F.size("_a") + F.size("_b") - common)).select("src", "dst")
+    return both.mapInPandas(run, "src long, dst long")
 
 
-def _can_reach(common: Column) -> Column:
+def _can_reach(common: Column, n: Column, m: Column, last: Column, other_last: Column) -> Column:
     """Whether a pair with so many common lists can be similar.
 
     Of the set whose lists end first, every list is accounted for: it is common
     or its shingle is missing from the other set.
     """
-    n, m = F.col("n"), F.col("m")
-    own = F.when(F.col("last") <= F.col("other_last"), n).otherwise(m)
+    own = F.when(last <= other_last, n).otherwise(m)
     missed = own - F.ceil(3 * own / 4) + 1 + F.floor(own / SPARE) - common
     return own - missed >= F.ceil(3 * (n + m) / 7)
 
@@ -309,17 +322,15 @@ def find_groups(docs: DataFrame) -> DataFrame:
     placed = save_step(entries.drop("heads", "often").join(parts, "doc_id"), "placed_entries")
     mixed = placed.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b")) \
         .where(F.col("_a") < F.col("_b")).select("key")
-    # Both sides have the same columns in the same order, so Spark shuffles them once for both.
-    left = placed.join(mixed, "key").join(likely.select("doc_id", "bits"), "doc_id").select(
-        "key", "doc_id", "n", "last", "part", "shared", "bits")
-    right = left.toDF("key", "dst", "m", "other_last", "other_part", "other_shared", "other_bits")
-    pairs = left.join(right, "key").where(
-        (F.col("part") < F.col("other_part")) & _sizes_fit(F.col("n"), F.col("m"))
-        & _can_reach(F.least("shared", "other_shared"))
-        & _outlines_fit(F.col("n"), F.col("m"), F.col("bits"), F.col("other_bits"))) \
-        .groupBy(F.col("doc_id").alias("src"), "dst", "n", "m", "last", "other_last") \
-        .agg(F.count(F.lit(1)).alias("common")).where(_can_reach(F.col("common")))
-    rest = save_step(_similar(texts, save_step(pairs.select("src", "dst"), "similar_candidates")), "similar_links")
+    apart = placed.join(mixed, "key").join(likely.select("doc_id", "bits"), "doc_id")
+    # Both sides are the same table, so Spark shuffles it once for both.
+    both = [F.col(c) for c in ("l.n", "r.n", "l.last", "r.last")]
+    pairs = apart.alias("l").join(apart.alias("r"), "key").where(
+        (F.col("l.part") < F.col("r.part")) & _sizes_fit(*both[:2]) & _can_reach(F.least("l.shared", "r.shared"), *both)
+        & _outlines_fit(*both[:2], F.col("l.bits"), F.col("r.bits"))) \
+        .groupBy(F.col("l.doc_id").alias("src"), F.col("r.doc_id").alias("dst"), *both) \
+        .agg(F.count(F.lit(1)).alias("common")).where(_can_reach(F.col("common"), *both)).select("src", "dst")
+    rest = save_step(_similar(texts, save_step(pairs, "similar_candidates")), "similar_links")
     groups = _components(links.unionByName(rest))
 
     named = equal.join(groups.withColumnRenamed("doc_id", "head"), "head", "left").select(

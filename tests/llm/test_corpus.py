@@ -406,6 +406,18 @@ def test_near_copies_are_compared_once_and_only_common_lists_are_kept(spark, mon
     assert {r.doc_id for r in saved["common_lists"]} == {0, 9} and set(saved["common_lists"][0].asDict()) == {"doc_id", "key"}
 
 
+def test_whole_sets_are_compared_without_being_written(spark, monkeypatch):
+    # Made-up texts: the last is a near copy of the first.
+    texts = [" ".join(f"w{i}x{k}" for k in range(400)) for i in range(4)]
+    texts.append(texts[0].replace("w0x200 ", "other "))
+    longest, save = {}, similar.save_step
+    monkeypatch.setattr(similar, "save_step", lambda df, name: (found := save(df, name), longest.setdefault(
+        name, max((len(v) for r in found.collect() for v in r if isinstance(v, list)), default=0)))[0])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.find_groups(docs).collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0}
+    assert 0 < longest.pop("shingle_lists") < 200 and max(longest.values()) == similar.OUTLINE
+
+
 def test_texts_that_nobody_asks_for_are_dropped_before_the_join(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
     found = {r.doc_id for r in similar._perhaps_in(docs, docs.where("doc_id % 100 = 0").select("doc_id")).collect()}
